@@ -15,7 +15,7 @@ rules AS (
 grants AS (SELECT zone, principal, unnest(actions) AS action FROM rules),
 zones AS (SELECT DISTINCT zone, owner_scoped FROM rules),
 signed AS (SELECT DISTINCT identity_id FROM identities WHERE authenticated),
-req AS (SELECT DISTINCT request_id, ts, identity_id, action, key FROM access_requests),
+req AS (SELECT DISTINCT request_id, ts, identity_id, action, key, content FROM access_requests),
 cls AS (
   SELECT q.*, z.zone, z.owner_scoped,
          CASE WHEN z.owner_scoped THEN split_part(substr(q.key, length(z.zone) + 2), '/', 1) END AS owner_id
@@ -30,7 +30,7 @@ flags AS (
            AND EXISTS (SELECT 1 FROM grants g WHERE g.zone = c.zone AND g.principal = 'entity:identity' AND g.action = c.action) AS by_owner
   FROM cls c),
 decided AS (
-  SELECT request_id, ts, identity_id, action, key, zone, owner_id, signed_in,
+  SELECT request_id, ts, identity_id, action, key, content, zone, owner_id, signed_in,
          signed_in AND zone IS NOT NULL AND (by_auth OR by_owner) AS allowed,
          CASE WHEN NOT signed_in THEN 'guest'
               WHEN zone IS NULL THEN 'no_matching_path'
@@ -49,7 +49,462 @@ SELECT split_part(key, '/', 1) AS segment, action, count(*) AS requests, count(*
 FROM decided GROUP BY ALL
 """
 
+# Distinct stored keys with their zone and owner.
+CATALOG_CTE = r"""
+rules AS (
+  SELECT rule_id, principal, actions,
+         regexp_extract(path_pattern, '^([^/]+)/', 1) AS zone,
+         ends_with(path_pattern, '/{entity_id}/*') AS owner_scoped
+  FROM access_rules),
+zones AS (SELECT DISTINCT zone, owner_scoped FROM rules),
+cat AS (SELECT DISTINCT key, size, last_modified, content FROM object_inventory),
+kcls AS (
+  SELECT c.*, z.zone, z.owner_scoped,
+         CASE WHEN z.owner_scoped THEN split_part(substr(c.key, length(z.zone) + 2), '/', 1) END AS owner_id,
+         CASE WHEN z.owner_scoped THEN substr(c.key, length(z.zone) + length(split_part(substr(c.key, length(z.zone) + 2), '/', 1)) + 3)
+              WHEN z.zone IS NOT NULL THEN substr(c.key, length(z.zone) + 2) END AS relative_key
+  FROM cat c LEFT JOIN zones z
+    ON starts_with(c.key, z.zone || '/')
+   AND (NOT z.owner_scoped OR regexp_matches(substr(c.key, length(z.zone) + 2), '^[^/]+/')))
+"""
+
+COMPILE_POLICY = r"""
+WITH g AS (
+  SELECT regexp_extract(path_pattern, '^([^/]+)/', 1) AS zone,
+         ends_with(path_pattern, '/{entity_id}/*') AS owner_scoped, principal, unnest(actions) AS action
+  FROM access_rules)
+SELECT zone, bool_or(owner_scoped) AS owner_scoped,
+       coalesce(list_sort(list_distinct(list(action) FILTER (WHERE principal = 'authenticated'))), []::VARCHAR[]) AS authenticated_actions,
+       coalesce(list_sort(list_distinct(list(action) FILTER (WHERE principal = 'entity:identity'))), []::VARCHAR[]) AS owner_actions
+FROM g GROUP BY zone
+"""
+
+POLICY_MATRIX = r"""
+WITH g AS (
+  SELECT regexp_extract(path_pattern, '^([^/]+)/', 1) AS zone,
+         ends_with(path_pattern, '/{entity_id}/*') AS owner_scoped, principal, unnest(actions) AS action
+  FROM access_rules),
+z AS (SELECT zone, bool_or(owner_scoped) AS owner_scoped FROM g GROUP BY zone),
+p AS (SELECT * FROM (VALUES ('owner'), ('other_signed_in'), ('guest')) t(principal)),
+a AS (SELECT * FROM (VALUES ('read'), ('write'), ('delete')) t(action))
+SELECT z.zone, p.principal, a.action,
+       CASE WHEN p.principal = 'guest' THEN false
+            WHEN p.principal = 'other_signed_in' THEN EXISTS (SELECT 1 FROM g WHERE g.zone = z.zone AND g.principal = 'authenticated' AND g.action = a.action)
+            ELSE EXISTS (SELECT 1 FROM g WHERE g.zone = z.zone AND g.action = a.action) END AS allowed
+FROM z, p, a WHERE p.principal <> 'owner' OR z.owner_scoped
+"""
+
+SIGNED_IN_ONLY = r"""
+SELECT DISTINCT request_id, identity_id, action, key FROM access_requests
+WHERE identity_id IN (SELECT identity_id FROM identities WHERE authenticated)
+"""
+
+GUEST_REQUESTS = r"""
+WITH req AS (SELECT DISTINCT request_id, identity_id FROM access_requests),
+c AS (
+  SELECT request_id, identity_id,
+         CASE WHEN identity_id IS NULL THEN 'null_identity'
+              WHEN NOT EXISTS (SELECT 1 FROM identities i WHERE i.identity_id = req.identity_id) THEN 'unknown_identity'
+              WHEN NOT EXISTS (SELECT 1 FROM identities i WHERE i.identity_id = req.identity_id AND i.authenticated) THEN 'not_signed_in'
+         END AS cause
+  FROM req)
+SELECT cause, count(*) AS requests, count(DISTINCT identity_id) AS identities FROM c WHERE cause IS NOT NULL GROUP BY cause
+"""
+
+CLASSIFY_KEYS = "WITH " + CATALOG_CTE + "SELECT key, zone, owner_id, relative_key FROM kcls"
+
+RESOLVE_LOCATIONS = r"""
+SELECT i.identity_id, b.position, split_part(replace(b.template, '{identity_id}', i.identity_id), '/', 1) AS zone,
+       replace(b.template, '{identity_id}', i.identity_id) AS prefix
+FROM identities i, browse_prefixes b
+WHERE i.authenticated
+  AND (NOT contains(b.template, '{identity_id}') OR (length(i.identity_id) > 0 AND NOT contains(i.identity_id, '/')))
+"""
+
+DENIAL_REPORT = "WITH " + DECIDED_CTE + """
+SELECT reason, zone, action, count(*) AS requests, count(DISTINCT identity_id) AS identities
+FROM decided WHERE NOT allowed GROUP BY ALL
+"""
+
+CROSS_USER_PROTECTED_READS = "WITH " + DECIDED_CTE + """
+SELECT owner_id, count(*) AS reads, count(DISTINCT identity_id) AS readers, count(DISTINCT key) AS keys
+FROM decided
+WHERE zone = 'protected-useronlyreadwritedelete' AND action = 'read' AND allowed AND identity_id <> owner_id
+GROUP BY owner_id
+"""
+
+TOP_DENIED_IDENTITIES = "WITH " + DECIDED_CTE + """,
+d AS (SELECT identity_id, reason, count(*) AS n FROM decided WHERE NOT allowed AND identity_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT identity_id, sum(n)::BIGINT AS denied, arg_min(reason, (-n, reason)) AS top_reason FROM d GROUP BY identity_id)
+SELECT CAST(row_number() OVER (ORDER BY denied DESC, identity_id) AS INTEGER) AS rank, identity_id, denied, top_reason
+FROM t ORDER BY denied DESC, identity_id LIMIT 20
+"""
+
+HOT_OBJECTS_TOPK = "WITH " + DECIDED_CTE + """,
+t AS (SELECT key, count(*) AS reads, count(DISTINCT identity_id) AS readers FROM decided WHERE action = 'read' AND allowed GROUP BY key)
+SELECT CAST(row_number() OVER (ORDER BY reads DESC, key) AS INTEGER) AS rank, key, reads, readers
+FROM t ORDER BY reads DESC, key LIMIT 20
+"""
+
+DAILY_REQUEST_VOLUME = "WITH " + DECIDED_CTE + """
+SELECT CAST(ts AS DATE) AS day, action, count(*) AS requests, count(*) FILTER (WHERE allowed) AS allowed,
+       count(DISTINCT identity_id) AS callers,
+       coalesce(sum(octet_length(content)) FILTER (WHERE allowed AND action = 'write'), 0)::BIGINT AS bytes_written
+FROM decided GROUP BY ALL
+"""
+
+WRITE_VOLUME_BY_IDENTITY = "WITH " + DECIDED_CTE + """
+SELECT identity_id, count(*) FILTER (WHERE allowed) AS writes,
+       coalesce(sum(coalesce(octet_length(content), 0)) FILTER (WHERE allowed), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE NOT allowed) AS denied,
+       count(DISTINCT key) FILTER (WHERE allowed) AS keys
+FROM decided WHERE action = 'write' AND identity_id IS NOT NULL GROUP BY identity_id
+"""
+
+LIST_OBJECTS = "SELECT DISTINCT key, size FROM object_inventory WHERE starts_with(key, 'media-readonly/')"
+
+LIST_FOLDER = r"""
+WITH k AS (SELECT DISTINCT key, size, substr(key, length('media-readonly/') + 1) AS rest
+           FROM object_inventory WHERE starts_with(key, 'media-readonly/') AND length(key) > length('media-readonly/'))
+SELECT CASE WHEN contains(rest, '/') THEN split_part(rest, '/', 1) ELSE rest END AS name,
+       CASE WHEN contains(rest, '/') THEN 'folder' ELSE 'file' END AS kind,
+       max(CASE WHEN contains(rest, '/') THEN NULL ELSE size END) AS size
+FROM k GROUP BY ALL
+"""
+
+ZONE_USAGE = "WITH " + CATALOG_CTE + """
+SELECT zone, count(*) AS objects, sum(size)::BIGINT AS bytes, count(DISTINCT owner_id) AS owners,
+       count(*) FILTER (WHERE ends_with(key, '/')) AS markers
+FROM kcls GROUP BY zone
+"""
+
+OWNER_USAGE = "WITH " + CATALOG_CTE + """
+SELECT owner_id, zone, count(*) AS objects, sum(size)::BIGINT AS bytes,
+       owner_id IN (SELECT identity_id FROM identities) AS known
+FROM kcls WHERE owner_id IS NOT NULL GROUP BY ALL
+"""
+
+ORPHAN_OWNER_FOLDERS = "WITH " + CATALOG_CTE + """
+SELECT zone, owner_id, count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM kcls WHERE owner_id IS NOT NULL AND owner_id NOT IN (SELECT identity_id FROM identities) GROUP BY ALL
+"""
+
+UNMANAGED_OBJECTS = "WITH " + CATALOG_CTE + """
+SELECT split_part(key, '/', 1) AS segment, count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM kcls WHERE zone IS NULL GROUP BY ALL
+"""
+
+OBJECT_SIZE_HISTOGRAM = "WITH " + CATALOG_CTE + """
+SELECT zone, CAST(CASE WHEN size = 0 THEN 0 ELSE length(bin(size)) END AS INTEGER) AS bucket,
+       count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM kcls GROUP BY ALL
+"""
+
+LARGEST_OBJECTS_PER_ZONE = "WITH " + CATALOG_CTE + """,
+r AS (SELECT zone, key, size, row_number() OVER (PARTITION BY zone ORDER BY size DESC, key) AS rank FROM kcls)
+SELECT zone, CAST(rank AS INTEGER) AS rank, key, size FROM r WHERE rank <= 10
+"""
+
+FOLDER_SIZES = r"""
+WITH k AS (SELECT DISTINCT key, size FROM object_inventory),
+f AS (
+  SELECT k.key, k.size, left(k.key, p.pos) AS folder
+  FROM k, LATERAL (SELECT unnest(range(1, length(k.key))) AS pos) p
+  WHERE substr(k.key, p.pos, 1) = '/')
+SELECT folder, CAST(length(folder) - length(replace(folder, '/', '')) AS INTEGER) AS depth,
+       count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM f GROUP BY folder
+"""
+
+# Allowed mutations of distinct requests, ranked per key.
+_MUTATIONS = "WITH " + DECIDED_CTE + """,
+cat AS (SELECT DISTINCT key, size, content FROM object_inventory),
+m AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, request_id DESC) AS rk
+      FROM decided WHERE allowed AND key IS NOT NULL AND action IN {actions}),
+w AS (SELECT * FROM m WHERE rk = 1)
+"""
+
+PUT_OBJECTS = _MUTATIONS.replace("{actions}", "('write')") + """
+SELECT key, size, content, NULL::BIGINT AS request_id FROM cat WHERE key NOT IN (SELECT key FROM w)
+UNION ALL
+SELECT key, coalesce(octet_length(content), 0)::BIGINT AS size, content, request_id FROM w
+"""
+
+APPLY_REQUEST_BATCH = _MUTATIONS.replace("{actions}", "('write', 'delete')") + """
+SELECT key, size, content, NULL::BIGINT AS request_id FROM cat WHERE key NOT IN (SELECT key FROM w)
+UNION ALL
+SELECT key, coalesce(octet_length(content), 0)::BIGINT AS size, content, request_id FROM w WHERE action = 'write'
+"""
+
+DELETE_OBJECTS = "WITH " + DECIDED_CTE + """,
+cat AS (SELECT DISTINCT key, size, content FROM object_inventory)
+SELECT key, size, content FROM cat
+WHERE key NOT IN (SELECT key FROM decided WHERE allowed AND action = 'delete' AND key IS NOT NULL)
+"""
+
+WRITE_WINNERS = "WITH " + DECIDED_CTE + """,
+m AS (SELECT * FROM decided WHERE allowed AND action = 'write' AND key IS NOT NULL)
+SELECT key, count(*) AS writes, count(DISTINCT identity_id) AS writers,
+       arg_max(request_id, (ts, request_id)) AS winner, arg_max(ts, (ts, request_id)) AS winner_ts,
+       count(*) > 1 AS conflict
+FROM m GROUP BY key
+"""
+
+SNAPSHOT_DIFF = _MUTATIONS.replace("{actions}", "('write', 'delete')") + """,
+after AS (
+  SELECT key, size, content FROM cat WHERE key NOT IN (SELECT key FROM w)
+  UNION ALL
+  SELECT key, coalesce(octet_length(content), 0)::BIGINT, content FROM w WHERE action = 'write')
+SELECT coalesce(b.key, a.key) AS key,
+       CASE WHEN b.key IS NULL THEN 'added' WHEN a.key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.size AS size_before, a.size AS size_after
+FROM cat b FULL OUTER JOIN after a ON a.key = b.key
+WHERE b.key IS NULL OR a.key IS NULL OR b.content IS DISTINCT FROM a.content OR b.size IS DISTINCT FROM a.size
+"""
+
+READ_OBJECTS = "WITH " + DECIDED_CTE + """,
+cat AS (SELECT DISTINCT key, size, content FROM object_inventory)
+SELECT d.request_id, d.key,
+       CASE WHEN NOT d.allowed THEN 'denied' WHEN c.key IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       CASE WHEN d.allowed THEN c.size END AS size, CASE WHEN d.allowed THEN c.content END AS content
+FROM decided d LEFT JOIN cat c ON c.key = d.key
+WHERE d.action = 'read'
+"""
+
+NOT_FOUND_READS = "WITH " + DECIDED_CTE + """
+SELECT key, count(*) AS reads, count(DISTINCT identity_id) AS readers, min(ts) AS first_ts, max(ts) AS last_ts
+FROM decided
+WHERE action = 'read' AND allowed AND key NOT IN (SELECT key FROM object_inventory)
+GROUP BY key
+"""
+
+COLD_OBJECTS = "WITH " + DECIDED_CTE + """
+SELECT DISTINCT key, size, last_modified FROM object_inventory
+WHERE NOT ends_with(key, '/')
+  AND key NOT IN (SELECT key FROM decided WHERE action = 'read' AND allowed AND key IS NOT NULL)
+"""
+
+IDENTITY_ACCESS_COUNTS = "WITH " + DECIDED_CTE.replace("req AS (SELECT DISTINCT request_id, ts, identity_id, action, key, content FROM access_requests),", "") .split("cls AS")[0] + """
+cat AS (SELECT DISTINCT key, size FROM object_inventory),
+kz AS (
+  SELECT c.key, c.size, z.zone,
+         CASE WHEN z.owner_scoped THEN split_part(substr(c.key, length(z.zone) + 2), '/', 1) END AS owner_id
+  FROM cat c JOIN zones z
+    ON starts_with(c.key, z.zone || '/')
+   AND (NOT z.owner_scoped OR regexp_matches(substr(c.key, length(z.zone) + 2), '^[^/]+/'))),
+acts AS (SELECT * FROM (VALUES ('read'), ('write'), ('delete')) t(action)),
+pairs AS (
+  SELECT s.identity_id, a.action, k.key, k.size
+  FROM signed s, acts a, kz k
+  WHERE EXISTS (SELECT 1 FROM grants g WHERE g.zone = k.zone AND g.action = a.action
+                AND (g.principal = 'authenticated' OR (g.principal = 'entity:identity' AND k.owner_id = s.identity_id))))
+SELECT s.identity_id, a.action, count(p.key) AS objects, coalesce(sum(p.size), 0)::BIGINT AS bytes
+FROM signed s CROSS JOIN acts a LEFT JOIN pairs p ON p.identity_id = s.identity_id AND p.action = a.action
+GROUP BY ALL
+"""
+
+OBJECT_ACCESS_COUNTS = IDENTITY_ACCESS_COUNTS.split("SELECT s.identity_id, a.action, count(p.key)")[0].replace(
+    "FROM cat c JOIN zones z", "FROM cat c LEFT JOIN zones z") + """
+SELECT c.key, a.action, count(p.identity_id) AS identities
+FROM cat c CROSS JOIN acts a LEFT JOIN pairs p ON p.key = c.key AND p.action = a.action
+GROUP BY ALL
+"""
+
+AUTHORIZE_RECORDS = r"""
+WITH c AS (SELECT DISTINCT op_id, identity_id, op FROM record_requests),
+p AS (SELECT c.*, CASE WHEN identity_id IN (SELECT identity_id FROM identities WHERE authenticated) THEN 'signed_in' ELSE 'guest' END AS principal FROM c)
+SELECT op_id, op, principal,
+       coalesce(op IN ('create', 'get', 'update', 'delete', 'list'), false) AND principal = 'guest' AS allowed,
+       CASE WHEN NOT coalesce(op IN ('create', 'get', 'update', 'delete', 'list'), false) THEN 'unknown_op'
+            WHEN principal <> 'guest' THEN 'principal_not_allowed' ELSE 'granted' END AS reason
+FROM p
+"""
+
+RECORD_ACCESS_SUMMARY = "WITH a AS (" + AUTHORIZE_RECORDS + ") SELECT op, principal, allowed, count(*) AS requests FROM a GROUP BY ALL"
+
+RECORD_ACTIVITY_DAILY = r"""
+WITH c AS (SELECT DISTINCT op_id, ts, identity_id, op, record_id FROM record_requests),
+p AS (SELECT c.*, coalesce(identity_id IN (SELECT identity_id FROM identities WHERE authenticated), false) AS signed FROM c)
+SELECT CAST(ts AS DATE) AS day, op,
+       coalesce(op IN ('create', 'get', 'update', 'delete', 'list'), false) AND NOT signed AS allowed,
+       count(*) AS calls, count(DISTINCT record_id) AS distinct_records
+FROM p GROUP BY ALL
+"""
+
+CREATE_RECORDS = r"""
+WITH c AS (SELECT DISTINCT op_id, ts, record_id, content FROM record_requests WHERE op = 'create' AND record_id IS NOT NULL),
+f AS (SELECT record_id AS id, arg_min_null(content, (ts, op_id)) AS content FROM c GROUP BY record_id)
+SELECT id, content, false AS created FROM records
+UNION ALL
+SELECT id, content, true FROM f WHERE id NOT IN (SELECT id FROM records)
+"""
+
+GET_RECORDS = r"""
+WITH g AS (SELECT DISTINCT record_id AS id FROM record_requests WHERE op = 'get' AND record_id IS NOT NULL)
+SELECT g.id, r.id IS NOT NULL AS found, r.content FROM g LEFT JOIN records r ON r.id = g.id
+"""
+
+LIST_RECORDS = "SELECT id, content FROM records"
+
+UPDATE_RECORDS = r"""
+WITH u AS (SELECT DISTINCT op_id, ts, record_id, content FROM record_requests WHERE op = 'update' AND record_id IS NOT NULL),
+w AS (SELECT record_id, arg_max_null(content, (ts, op_id)) AS content, arg_max(op_id, (ts, op_id)) AS op_id FROM u GROUP BY record_id)
+SELECT r.id, CASE WHEN w.record_id IS NULL THEN r.content ELSE w.content END AS content, w.op_id AS updated_by
+FROM records r LEFT JOIN w ON w.record_id = r.id
+"""
+
+DELETE_RECORDS = r"""
+SELECT id, content FROM records
+WHERE id NOT IN (SELECT record_id FROM record_requests WHERE op = 'delete' AND record_id IS NOT NULL)
+"""
+
+DUPLICATE_CREATES = r"""
+WITH c AS (SELECT DISTINCT op_id, ts, record_id FROM record_requests WHERE op = 'create' AND record_id IS NOT NULL),
+f AS (SELECT record_id, arg_min(op_id, (ts, op_id)) AS first_op_id FROM c GROUP BY record_id)
+SELECT c.op_id, c.record_id,
+       CASE WHEN c.record_id IN (SELECT id FROM records) THEN 'existing' ELSE 'repeat' END AS cause,
+       CASE WHEN c.record_id IN (SELECT id FROM records) THEN NULL ELSE f.first_op_id END AS first_op_id
+FROM c JOIN f USING (record_id)
+WHERE c.record_id IN (SELECT id FROM records) OR c.op_id <> f.first_op_id
+"""
+
+MISSING_RECORD_CALLS = r"""
+SELECT DISTINCT op_id, op, record_id FROM record_requests
+WHERE op IN ('get', 'update', 'delete') AND record_id IS NOT NULL
+  AND record_id NOT IN (SELECT id FROM records)
+  AND record_id NOT IN (SELECT record_id FROM record_requests WHERE op = 'create' AND record_id IS NOT NULL)
+"""
+
+LATE_REQUEST_AUDIT = r"""
+WITH r AS (SELECT DISTINCT request_id, ts, received_at FROM access_requests),
+l AS (SELECT ts, date_diff('microsecond', ts, received_at) / 1e6 AS lag FROM r)
+SELECT CAST(ts AS DATE) AS day, count(*) AS requests, count(*) FILTER (WHERE lag > 3600) AS late, max(lag)::DOUBLE AS max_lag_seconds
+FROM l GROUP BY ALL
+"""
+
+DEDUPE_REQUESTS = r"""
+SELECT request_id, ts, received_at, identity_id, action, key, count(*) AS copies
+FROM access_requests GROUP BY ALL
+"""
+
+SIGNIN_STATE = r"""
+WITH e AS (SELECT DISTINCT event_id, identity_id, event_type, ts FROM auth_events
+           WHERE identity_id IS NOT NULL AND event_type IN ('sign_in', 'sign_out'))
+SELECT identity_id, arg_max(event_type, (ts, event_id)) = 'sign_in' AS signed_in,
+       max(ts) AS as_of, arg_max(event_id, (ts, event_id)) AS last_event_id
+FROM e GROUP BY identity_id
+"""
+
+AUTH_SESSIONS = r"""
+WITH e AS (SELECT DISTINCT event_id, identity_id, event_type, ts FROM auth_events
+           WHERE identity_id IS NOT NULL AND event_type IN ('sign_in', 'sign_out')),
+n AS (SELECT *, lead(ts) OVER w AS end_ts, lead(event_type) OVER w AS ended_by
+      FROM e WINDOW w AS (PARTITION BY identity_id ORDER BY ts, event_id))
+SELECT event_id AS start_event_id, identity_id, ts AS start_ts, end_ts, ended_by,
+       date_diff('microsecond', ts, end_ts) / 1e6 AS duration_seconds
+FROM n WHERE event_type = 'sign_in'
+"""
+
+AUTHORIZE_AS_OF_SIGNIN = "WITH " + DECIDED_CTE.replace(
+    "flags AS (\n  SELECT c.*,\n         coalesce(c.identity_id IN (SELECT identity_id FROM signed), false) AS signed_in,",
+    """ev AS (SELECT DISTINCT event_id, identity_id, event_type, ts FROM auth_events
+        WHERE identity_id IS NOT NULL AND event_type IN ('sign_in', 'sign_out')),
+st AS (
+  SELECT c.request_id,
+         (SELECT arg_max(e.event_type, (e.ts, e.event_id)) FROM ev e WHERE e.identity_id = c.identity_id AND e.ts <= c.ts) AS last_type
+  FROM cls c WHERE c.identity_id IN (SELECT identity_id FROM identities)),
+flags AS (
+  SELECT c.*,
+         coalesce((SELECT st.last_type = 'sign_in' FROM st WHERE st.request_id = c.request_id), false) AS signed_in,""") + """
+SELECT request_id, signed_in, allowed, reason FROM decided
+"""
+
+DUPLICATE_EMAILS = r"""
+WITH e AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, identity_id FROM identities WHERE email IS NOT NULL)
+SELECT email, list_sort(list(DISTINCT identity_id)) AS identity_ids, count(*) AS n FROM e GROUP BY email HAVING count(*) >= 2
+"""
+
+INGEST_IDENTITIES = r"""
+SELECT identity_id, coalesce(authenticated, false) AS signed_in,
+       nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS email_normalized, status,
+       length(identity_id) > 0 AND NOT contains(identity_id, '/') AS usable_prefix
+FROM identities
+"""
+
+POLICY_CHANGE_IMPACT = "WITH " + DECIDED_CTE + """,
+rules2 AS (SELECT * FROM rules WHERE rule_id <> 4),
+grants2 AS (SELECT zone, principal, unnest(actions) AS action FROM rules2),
+zones2 AS (SELECT DISTINCT zone, owner_scoped FROM rules2),
+cls2 AS (
+  SELECT d.request_id, d.identity_id, d.action, d.signed_in, d.allowed AS allowed_before, z.zone AS zone2,
+         CASE WHEN z.owner_scoped THEN split_part(substr(d.key, length(z.zone) + 2), '/', 1) END AS owner2
+  FROM decided d LEFT JOIN zones2 z
+    ON starts_with(d.key, z.zone || '/')
+   AND (NOT z.owner_scoped OR regexp_matches(substr(d.key, length(z.zone) + 2), '^[^/]+/'))),
+f2 AS (
+  SELECT c.*,
+         EXISTS (SELECT 1 FROM grants2 g WHERE g.zone = c.zone2 AND g.principal = 'authenticated' AND g.action = c.action) AS a2,
+         coalesce(c.identity_id = c.owner2, false)
+           AND EXISTS (SELECT 1 FROM grants2 g WHERE g.zone = c.zone2 AND g.principal = 'entity:identity' AND g.action = c.action) AS o2
+  FROM cls2 c)
+SELECT request_id, allowed_before, signed_in AND zone2 IS NOT NULL AND (a2 OR o2) AS allowed_after,
+       CASE WHEN NOT signed_in THEN 'guest' WHEN zone2 IS NULL THEN 'no_matching_path'
+            WHEN a2 THEN 'authenticated_grant' WHEN o2 THEN 'owner_grant' ELSE 'not_granted' END AS reason_after
+FROM f2 WHERE allowed_before <> (signed_in AND zone2 IS NOT NULL AND (a2 OR o2))
+"""
+
 ORACLES = {
+    "compile_policy": COMPILE_POLICY,
+    "policy_matrix": POLICY_MATRIX,
     "authorize_requests": AUTHORIZE_REQUESTS,
     "access_summary": ACCESS_SUMMARY,
+    "signed_in_only": SIGNED_IN_ONLY,
+    "guest_requests": GUEST_REQUESTS,
+    "classify_keys": CLASSIFY_KEYS,
+    "resolve_locations": RESOLVE_LOCATIONS,
+    "denial_report": DENIAL_REPORT,
+    "cross_user_protected_reads": CROSS_USER_PROTECTED_READS,
+    "top_denied_identities": TOP_DENIED_IDENTITIES,
+    "hot_objects_topk": HOT_OBJECTS_TOPK,
+    "daily_request_volume": DAILY_REQUEST_VOLUME,
+    "write_volume_by_identity": WRITE_VOLUME_BY_IDENTITY,
+    "policy_change_impact": POLICY_CHANGE_IMPACT,
+    "ingest_inventory": None,
+    "list_objects": LIST_OBJECTS,
+    "list_folder": LIST_FOLDER,
+    "folder_sizes": FOLDER_SIZES,
+    "zone_usage": ZONE_USAGE,
+    "owner_usage": OWNER_USAGE,
+    "orphan_owner_folders": ORPHAN_OWNER_FOLDERS,
+    "unmanaged_objects": UNMANAGED_OBJECTS,
+    "object_size_histogram": OBJECT_SIZE_HISTOGRAM,
+    "largest_objects_per_zone": LARGEST_OBJECTS_PER_ZONE,
+    "put_objects": PUT_OBJECTS,
+    "delete_objects": DELETE_OBJECTS,
+    "apply_request_batch": APPLY_REQUEST_BATCH,
+    "write_winners": WRITE_WINNERS,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "read_objects": READ_OBJECTS,
+    "not_found_reads": NOT_FOUND_READS,
+    "cold_objects": COLD_OBJECTS,
+    "identity_access_counts": IDENTITY_ACCESS_COUNTS,
+    "object_access_counts": OBJECT_ACCESS_COUNTS,
+    "authorize_records": AUTHORIZE_RECORDS,
+    "record_access_summary": RECORD_ACCESS_SUMMARY,
+    "record_activity_daily": RECORD_ACTIVITY_DAILY,
+    "create_records": CREATE_RECORDS,
+    "get_records": GET_RECORDS,
+    "list_records": LIST_RECORDS,
+    "update_records": UPDATE_RECORDS,
+    "delete_records": DELETE_RECORDS,
+    "duplicate_creates": DUPLICATE_CREATES,
+    "missing_record_calls": MISSING_RECORD_CALLS,
+    "late_request_audit": LATE_REQUEST_AUDIT,
+    "dedupe_requests": DEDUPE_REQUESTS,
+    "signin_state": SIGNIN_STATE,
+    "auth_sessions": AUTH_SESSIONS,
+    "authorize_as_of_signin": AUTHORIZE_AS_OF_SIGNIN,
+    "duplicate_emails": DUPLICATE_EMAILS,
+    "ingest_identities": INGEST_IDENTITIES,
 }
+ORACLES = {k: v for k, v in ORACLES.items() if v}
