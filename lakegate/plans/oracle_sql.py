@@ -508,3 +508,21 @@ ORACLES = {
     "ingest_identities": INGEST_IDENTITIES,
 }
 ORACLES = {k: v for k, v in ORACLES.items() if v}
+
+# Streaming jobs end in the same state as their batch counterparts.
+WINDOW_COUNTS = "WITH " + DECIDED_CTE + """
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, zone, allowed, count(*) AS requests FROM decided GROUP BY ALL
+"""
+
+DENIAL_BURSTS = "WITH " + DECIDED_CTE + """
+SELECT identity_id, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, count(*) AS denied, list_sort(list(DISTINCT reason)) AS reasons
+FROM decided WHERE NOT allowed AND identity_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
+"""
+
+STREAM_ORACLES = {
+    "authorize_request_stream": AUTHORIZE_REQUESTS,
+    "apply_request_stream": APPLY_REQUEST_BATCH,
+    "signin_state_stream": SIGNIN_STATE,
+    "request_window_counts": WINDOW_COUNTS,
+    "denial_burst_alerts": DENIAL_BURSTS,
+}
