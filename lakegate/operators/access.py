@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import fits, lookup_join
+from lakegate.operators.joins import BROADCAST_ROWS, broadcast_if_small, fits, is_local, lookup_join
 from lakegate.operators.policy import ACTIONS, MAX_ZONES
 
 # Reasons in the order they are tested; the first that applies is reported.
@@ -25,7 +25,7 @@ _POLICY_COLS = ("_owner_scoped", "_auth_actions", "_owner_actions")
 
 
 def _policy_side(policy: DataFrame, suffix: str = "") -> DataFrame:
-    if not fits(policy, MAX_ZONES):
+    if not is_local(policy) and not fits(policy, MAX_ZONES):
         raise ValueError(f"policy has more than {MAX_ZONES} zones")
     return F.broadcast(
         policy.select(
@@ -75,17 +75,29 @@ def classify_keys(df: DataFrame, policy: DataFrame, key: str = "key") -> DataFra
     return attach_policy(df, policy, key).drop(*_POLICY_COLS)
 
 
+def _signed_rows(identities: DataFrame) -> DataFrame:
+    return identities.filter(F.col("authenticated") == F.lit(True)).select("identity_id")
+
+
 def signed_in_identities(identities: DataFrame) -> DataFrame:
     """Distinct ids whose ``authenticated`` flag is true (NULL counts as signed out)."""
-    return identities.filter(F.col("authenticated") == F.lit(True)).select("identity_id").distinct()
+    return _signed_rows(identities).distinct()
+
+
+def signed_in_side(identities: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The signed-in ids as a join side, broadcast when proven small.
+
+    The size check counts the filtered rows before de-duplication, which
+    needs no shuffle; beyond the bound the join is a shuffle join on the
+    id, where adaptive execution splits the partition of a very busy caller.
+    """
+    return broadcast_if_small(signed_in_identities(identities), max_rows, bound=_signed_rows(identities))
 
 
 def flag_signed_in(df: DataFrame, identities: DataFrame, id_col: str = "identity_id", out: str = "signed_in") -> DataFrame:
     """Add ``out``: true when ``id_col`` exactly equals a signed-in identity."""
-    signed = signed_in_identities(identities).select(
-        F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in")
-    )
-    return lookup_join(df, signed, id_col, "left").withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop(
+    signed = signed_in_side(identities).select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
+    return df.join(signed, id_col, "left").withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop(
         "_signed_in"
     )
 
@@ -156,17 +168,15 @@ def authorize_requests(requests: DataFrame, identities: DataFrame, policy: DataF
 def signed_in_only(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """Distinct requests whose caller exactly equals a signed-in identity."""
     base = distinct_requests(requests, "identity_id", "action", "key")
-    signed = signed_in_identities(identities)
-    if fits(signed, 2_000_000):
-        signed = F.broadcast(signed)
-    return base.join(signed, "identity_id", "left_semi").select("request_id", "identity_id", "action", "key")
+    return base.join(signed_in_side(identities), "identity_id", "left_semi").select("request_id", "identity_id", "action", "key")
 
 
 def guest_causes(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """Why each guest request is a guest: null_identity, unknown_identity or not_signed_in."""
     base = distinct_requests(requests, "identity_id")
-    ids = identities.select("identity_id", F.lit(True).alias("_known"), "authenticated").dropDuplicates(["identity_id"])
-    j = lookup_join(base, ids, "identity_id", "left")
+    raw = identities.select("identity_id", F.lit(True).alias("_known"), "authenticated")
+    ids = broadcast_if_small(raw.dropDuplicates(["identity_id"]), bound=raw)
+    j = base.join(ids, "identity_id", "left")
     cause = (
         F.when(F.col("identity_id").isNull(), F.lit("null_identity"))
         .when(F.col("_known").isNull(), F.lit("unknown_identity"))
@@ -214,9 +224,9 @@ def resolve_locations(identities: DataFrame, prefixes: DataFrame, max_templates:
     configuration table, checked for size and attached to every identity as
     a literal array (no join).
     """
-    if not fits(prefixes, max_templates):
+    templates = prefixes.select("position", "template").limit(max_templates + 1).collect()
+    if len(templates) > max_templates:
         raise ValueError(f"more than {max_templates} browse templates")
-    templates = prefixes.select("position", "template").collect()
     arr = F.array(
         *[F.struct(F.lit(t.position).cast("int").alias("position"), F.lit(t.template).alias("template")) for t in templates]
     )

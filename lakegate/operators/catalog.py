@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.keys import first_segment, folder_prefixes
-from lakegate.operators.joins import fits
+from lakegate.operators.joins import broadcast_if_small
 
 
 def distinct_objects(inventory: DataFrame, *columns: str) -> DataFrame:
@@ -93,9 +93,8 @@ def owner_usage(classified: DataFrame, identities: DataFrame) -> DataFrame:
         .groupBy("owner_id", "zone")
         .agg(F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"))
     )
-    known = identities.select(F.col("identity_id").alias("owner_id"), F.lit(True).alias("_known")).distinct()
-    if fits(known, 2_000_000):
-        known = F.broadcast(known)
+    raw = identities.select(F.col("identity_id").alias("owner_id"), F.lit(True).alias("_known"))
+    known = broadcast_if_small(raw.distinct(), bound=raw)
     return per.join(known, "owner_id", "left").select(
         "owner_id", "zone", "objects", "bytes", F.coalesce("_known", F.lit(False)).alias("known")
     )

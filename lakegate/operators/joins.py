@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def is_local(df: DataFrame) -> bool:
+    """True for a table held by the driver (its size was known when it was made)."""
+    try:
+        return df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LocalRelation"
+    except Exception:
+        return False
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -37,3 +45,15 @@ def lookup_join(
     if not dim.isStreaming and fits(dim, max_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS, *, bound: DataFrame | None = None) -> DataFrame:
+    """``dim`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
+
+    ``bound`` is a cheaper DataFrame with at least as many rows as ``dim``
+    (for example the rows before a ``distinct``); counting it avoids a shuffle.
+    """
+    probe = dim if bound is None else bound
+    if not dim.isStreaming and (is_local(probe) or fits(probe, max_rows)):
+        return F.broadcast(dim)
+    return dim

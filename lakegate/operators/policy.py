@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import fits
+from lakegate.schemas import POLICY
 
 ACTIONS = ("read", "write", "delete")  # the three object actions a rule can grant
 AUTHENTICATED = "authenticated"  # any signed-in identity
@@ -58,19 +58,19 @@ def validate_rules(rules: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.col("actions"), allowed)) > 0, F.lit("unknown action"))
         .when((F.col("principal") == OWNER) & ~F.col("owner_scoped"), F.lit("owner grant on a shared pattern"))
     )
-    bad = shaped.select("rule_id", "path_pattern", "principal", problem.alias("problem")).filter("problem IS NOT NULL")
-    sample = bad.limit(10).collect()
-    if sample:
-        raise PolicyError("invalid rules: " + "; ".join(f"{r.rule_id} {r.path_pattern!r}: {r.problem}" for r in sample))
+    per_rule = shaped.select(
+        F.concat_ws(" ", F.col("rule_id").cast("string"), F.col("path_pattern"), F.lit(":"), problem).alias("problem")
+    ).filter(problem.isNotNull())
     mixed = (
-        shaped.groupBy("zone")
+        shaped.filter(F.col("zone").isNotNull())
+        .groupBy("zone")
         .agg(F.countDistinct("owner_scoped").alias("shapes"))
         .filter("shapes > 1")
-        .limit(10)
-        .collect()
+        .select(F.concat(F.lit("two pattern shapes for zone "), F.col("zone")).alias("problem"))
     )
-    if mixed:
-        raise PolicyError("zones with two pattern shapes: " + ", ".join(r.zone for r in mixed))
+    sample = per_rule.unionByName(mixed).limit(10).collect()
+    if sample:
+        raise PolicyError("invalid rules: " + "; ".join(r.problem for r in sample))
     return shaped
 
 
@@ -89,9 +89,14 @@ def compile_policy(rules: DataFrame) -> DataFrame:
         ),
         F.array_sort(F.collect_set(F.when(F.col("principal") == OWNER, F.col("action")))).alias("owner_actions"),
     )
-    if not fits(policy, MAX_ZONES):
+    # The policy is configuration: once validated and proven small it is
+    # published as a local table, so every job broadcasts the same rows and
+    # a stream keeps the rules it started with.
+    rows = policy.limit(MAX_ZONES + 1).collect()
+    if len(rows) > MAX_ZONES:
         raise PolicyError(f"more than {MAX_ZONES} zones")
-    return policy
+    spark = rules.sparkSession
+    return spark.createDataFrame(rows, POLICY)
 
 
 def policy_matrix(policy: DataFrame) -> DataFrame:

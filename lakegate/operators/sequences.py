@@ -50,19 +50,27 @@ def as_of_state(
     value: str,
     bucket: str = DEFAULT_BUCKET,
 ) -> DataFrame:
-    """For each request, ``value`` of the key's latest event at or before the request's ``ts``.
+    """Add ``as_of_<value>``: ``value`` of the key's latest event at or before the row's ``ts``.
 
-    ``requests`` has ``request_id, <key>, ts``; ``events`` has ``<key>, ts,
-    event_id, <value>``, with event order ``(ts, event_id)``. An event at
-    exactly the request's time counts. Adds column ``as_of_<value>``.
+    ``requests`` has ``<key>`` and ``ts`` (all its columns are kept);
+    ``events`` has ``<key>, ts, event_id, <value>``, ordered by
+    ``(ts, event_id)``. An event at exactly the request's time counts.
+    Rows carry their own columns through, so no join back is needed.
     """
     out = f"as_of_{value}"
-    r = requests.select("request_id", key, "ts").withColumn("_b", _bucket("ts", bucket))
+    cols = requests.columns
+    vtype = events.schema[value].dataType
+    r = requests.withColumn("_b", _bucket("ts", bucket))
     e = events.select(key, "ts", "event_id", value).withColumn("_b", _bucket("ts", bucket))
+    req_t = r.schema.simpleString()
     # Level 1: events and requests of one (key, bucket) in time order; events
     # sort before requests at the same instant.
-    both = e.select(key, "_b", "ts", F.lit(0).alias("_tag"), "event_id", F.lit(None).cast("bigint").alias("request_id"), F.col(value).alias("_v")).unionByName(
-        r.select(key, "_b", "ts", F.lit(1).alias("_tag"), F.lit(None).cast("bigint").alias("event_id"), "request_id", F.lit(None).cast(e.schema[value].dataType).alias("_v"))
+    both = e.select(
+        key, "_b", "ts", F.lit(0).alias("_tag"), "event_id", F.col(value).alias("_v"), F.lit(None).cast(req_t).alias("_req")
+    ).unionByName(
+        r.select(
+            key, "_b", "ts", F.lit(1).alias("_tag"), F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast(vtype).alias("_v"), F.struct(*r.columns).alias("_req")
+        )
     )
     w = Window.partitionBy(key, "_b").orderBy("ts", "_tag", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = both.withColumn("_in", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_tag") == 1)
@@ -73,5 +81,5 @@ def as_of_state(
     wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.withColumn("_carry", F.last(F.when(F.col("_has"), F.struct(F.col("_last").alias("v"))), ignorenulls=True).over(wb))
     carried = carried.select(key, "_b", F.col("_carry.v").alias("_carry"))
-    j = within.join(carried, [key, "_b"], "left")
-    return j.select("request_id", F.coalesce(F.col("_in"), F.col("_carry")).alias(out))
+    j = within.select(key, "_b", "_in", "_req").join(carried, [key, "_b"], "left")
+    return j.select(*[F.col(f"_req.{c}").alias(c) for c in cols], F.coalesce(F.col("_in"), F.col("_carry")).alias(out))
