@@ -44,12 +44,8 @@ def _shape(rules: DataFrame) -> DataFrame:
     )
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
-    """Rules with their zone and shape; raises PolicyError on any violation.
-
-    Only a bounded sample of offending rules reaches the driver.
-    """
-    shaped = _shape(rules)
+def _problems(shaped: DataFrame) -> DataFrame:
+    """One row per violation: a bad pattern, principal or action, or a zone with two shapes."""
     allowed = F.array(*[F.lit(a) for a in ACTIONS])
     problem = (
         F.when(F.col("path_pattern").isNull() | F.col("zone").isNull(), F.lit("bad pattern"))
@@ -68,7 +64,16 @@ def validate_rules(rules: DataFrame) -> DataFrame:
         .filter("shapes > 1")
         .select(F.concat(F.lit("two pattern shapes for zone "), F.col("zone")).alias("problem"))
     )
-    sample = per_rule.unionByName(mixed).limit(10).collect()
+    return per_rule.unionByName(mixed)
+
+
+def validate_rules(rules: DataFrame) -> DataFrame:
+    """Rules with their zone and shape; raises PolicyError on any violation.
+
+    Only a bounded sample of offending rules reaches the driver.
+    """
+    shaped = _shape(rules)
+    sample = _problems(shaped).limit(10).collect()
     if sample:
         raise PolicyError("invalid rules: " + "; ".join(r.problem for r in sample))
     return shaped
@@ -78,9 +83,10 @@ def compile_policy(rules: DataFrame) -> DataFrame:
     """One row per zone: ``zone, owner_scoped, authenticated_actions, owner_actions``.
 
     Action lists are distinct and sorted ascending, empty when nothing is
-    granted to that principal.
+    granted to that principal. Validation and compilation run as one job;
+    any violation raises ``PolicyError`` and nothing is returned.
     """
-    shaped = validate_rules(rules)
+    shaped = _shape(rules)
     grants = shaped.select("zone", "owner_scoped", "principal", F.explode_outer("actions").alias("action"))
     policy = grants.groupBy("zone").agg(
         F.bool_or("owner_scoped").alias("owner_scoped"),
@@ -92,11 +98,16 @@ def compile_policy(rules: DataFrame) -> DataFrame:
     # The policy is configuration: once validated and proven small it is
     # published as a local table, so every job broadcasts the same rows and
     # a stream keeps the rules it started with.
-    rows = policy.limit(MAX_ZONES + 1).collect()
+    both = policy.withColumn("problem", F.lit(None).cast("string")).unionByName(
+        _problems(shaped), allowMissingColumns=True
+    )
+    rows = both.limit(MAX_ZONES + 11).collect()
+    bad = [r.problem for r in rows if r.problem is not None]
+    if bad:
+        raise PolicyError("invalid rules: " + "; ".join(bad[:10]))
     if len(rows) > MAX_ZONES:
         raise PolicyError(f"more than {MAX_ZONES} zones")
-    spark = rules.sparkSession
-    return spark.createDataFrame(rows, POLICY)
+    return rules.sparkSession.createDataFrame([r[:4] for r in rows], POLICY)
 
 
 def policy_matrix(policy: DataFrame) -> DataFrame:
