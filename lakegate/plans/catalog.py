@@ -292,3 +292,16 @@ def object_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_owner = F.coalesce(F.col("_owner_scoped") & F.array_contains("_owner_actions", F.col("action")), F.lit(False))
     n = F.when(by_auth, F.lit(n_signed)).when(by_owner & F.col("_owner_signed_in"), F.lit(1)).otherwise(F.lit(0))
     return acts.select("key", "action", n.cast("bigint").alias("identities"))
+
+
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored objects whose listed size differs from the byte length of the captured body.
+
+    A stale listing makes usage reports and bulk reads disagree; objects
+    whose body was not captured are not judged.
+    """
+    c = classified(spark, tables_dir, "size", "content").filter(F.col("content").isNotNull())
+    body = F.octet_length("content").cast("bigint")
+    return c.filter(F.col("size") != body).select(
+        "key", "zone", F.col("size").alias("listed_size"), body.alias("body_bytes"), (body - F.col("size")).alias("difference")
+    )

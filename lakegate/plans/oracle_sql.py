@@ -57,7 +57,7 @@ rules AS (
          ends_with(path_pattern, '/{entity_id}/*') AS owner_scoped
   FROM access_rules),
 zones AS (SELECT DISTINCT zone, owner_scoped FROM rules),
-cat AS (SELECT DISTINCT key, size, last_modified, content FROM object_inventory),
+cat AS (SELECT DISTINCT key, size, last_modified, etag, content_type, content FROM object_inventory),
 kcls AS (
   SELECT c.*, z.zone, z.owner_scoped,
          CASE WHEN z.owner_scoped THEN split_part(substr(c.key, length(z.zone) + 2), '/', 1) END AS owner_id,
@@ -453,6 +453,122 @@ SELECT request_id, allowed_before, signed_in AND zone2 IS NOT NULL AND (a2 OR o2
 FROM f2 WHERE allowed_before <> (signed_in AND zone2 IS NOT NULL AND (a2 OR o2))
 """
 
+INGEST_INVENTORY = "WITH " + CATALOG_CTE + """
+SELECT key, zone, owner_id, relative_key, size, last_modified, etag, content_type, content FROM kcls
+"""
+
+EFFECTIVE_PERMISSIONS = "WITH " + DECIDED_CTE.split("req AS")[0] + """
+pairs AS (SELECT DISTINCT identity_id, key FROM access_requests WHERE key IS NOT NULL),
+cls AS (
+  SELECT q.*, z.zone, z.owner_scoped,
+         CASE WHEN z.owner_scoped THEN split_part(substr(q.key, length(z.zone) + 2), '/', 1) END AS owner_id
+  FROM pairs q LEFT JOIN zones z
+    ON starts_with(q.key, z.zone || '/')
+   AND (NOT z.owner_scoped OR regexp_matches(substr(q.key, length(z.zone) + 2), '^[^/]+/'))),
+acts AS (SELECT * FROM (VALUES ('delete'), ('read'), ('write')) t(action)),
+ok AS (
+  SELECT c.identity_id, c.key, a.action
+  FROM cls c, acts a
+  WHERE c.identity_id IN (SELECT identity_id FROM signed)
+    AND EXISTS (SELECT 1 FROM grants g WHERE g.zone = c.zone AND g.action = a.action
+                AND (g.principal = 'authenticated' OR (g.principal = 'entity:identity' AND c.owner_id = c.identity_id))))
+SELECT c.identity_id, c.key, coalesce(list_sort(list(ok.action) FILTER (WHERE ok.action IS NOT NULL)), []::VARCHAR[]) AS actions
+FROM cls c LEFT JOIN ok ON ok.identity_id IS NOT DISTINCT FROM c.identity_id AND ok.key = c.key
+GROUP BY c.identity_id, c.key
+"""
+
+VISIBLE_OBJECTS = "WITH " + CATALOG_CTE + """,
+grants AS (SELECT zone, principal, unnest(actions) AS action FROM rules),
+who AS (
+  SELECT identity_id FROM (SELECT DISTINCT request_id, identity_id FROM access_requests WHERE identity_id IS NOT NULL)
+  GROUP BY identity_id ORDER BY count(*) DESC, identity_id LIMIT 1)
+SELECT k.key, k.zone, k.size FROM kcls k, who
+WHERE who.identity_id IN (SELECT identity_id FROM identities WHERE authenticated)
+  AND EXISTS (SELECT 1 FROM grants g WHERE g.zone = k.zone AND g.action = 'read'
+              AND (g.principal = 'authenticated' OR (g.principal = 'entity:identity' AND k.owner_id = who.identity_id)))
+"""
+
+BROWSE_LOCATIONS = "WITH locs AS (" + RESOLVE_LOCATIONS + """),
+cat AS (SELECT DISTINCT key, size FROM object_inventory),
+kids AS (
+  SELECT l.identity_id, l.position, substr(c.key, length(l.prefix) + 1) AS rest, c.size
+  FROM locs l JOIN cat c ON starts_with(c.key, l.prefix) AND length(c.key) > length(l.prefix))
+SELECT l.identity_id, l.position, l.prefix,
+       count(k.rest) FILTER (WHERE NOT contains(k.rest, '/')) AS files,
+       count(DISTINCT split_part(k.rest, '/', 1)) FILTER (WHERE contains(k.rest, '/')) AS folders,
+       coalesce(sum(k.size) FILTER (WHERE NOT contains(k.rest, '/')), 0)::BIGINT AS bytes
+FROM locs l LEFT JOIN kids k ON k.identity_id = l.identity_id AND k.position = l.position
+GROUP BY ALL
+"""
+
+APPLY_DAILY_BATCHES = "WITH " + DECIDED_CTE + """,
+cat AS (SELECT DISTINCT key, size FROM object_inventory),
+m AS (SELECT key, action, ts, request_id, CAST(ts AS DATE) AS d, coalesce(octet_length(content), 0) AS n
+      FROM decided WHERE allowed AND key IS NOT NULL AND action IN ('write', 'delete')),
+days AS (SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM decided),
+latest AS (
+  SELECT days.day, m.key, arg_max(m.action, (m.ts, m.request_id)) AS action, arg_max(m.n, (m.ts, m.request_id)) AS n
+  FROM days JOIN m ON m.d <= days.day GROUP BY days.day, m.key),
+keys AS (SELECT key FROM cat UNION SELECT key FROM m),
+state AS (
+  SELECT d.day, k.key, l.action, l.n, c.size AS base_size, c.key IS NOT NULL AS in_base
+  FROM days d CROSS JOIN keys k
+  LEFT JOIN latest l ON l.day = d.day AND l.key = k.key
+  LEFT JOIN cat c ON c.key = k.key)
+SELECT day,
+       count(*) FILTER (WHERE action = 'write' OR (action IS NULL AND in_base)) AS objects,
+       coalesce(sum(CASE WHEN action = 'write' THEN n WHEN action IS NULL AND in_base THEN base_size END), 0)::BIGINT AS bytes
+FROM state GROUP BY day
+"""
+
+RECORD_REQUEST_VALIDATION = r"""
+WITH c AS (SELECT DISTINCT op_id, op, record_id FROM record_requests)
+SELECT * FROM (
+  SELECT op_id, op, record_id,
+         CASE WHEN op IS NULL THEN 'null_op'
+              WHEN op NOT IN ('create', 'get', 'update', 'delete', 'list') THEN 'unknown_op'
+              WHEN record_id IS NULL AND op <> 'list' THEN 'missing_id'
+              WHEN op = 'list' AND record_id IS NOT NULL THEN 'id_given_for_list'
+              WHEN regexp_matches(record_id, '^\s|\s$') OR record_id <> lower(record_id) THEN 'bad_id' END AS problem
+  FROM c) WHERE problem IS NOT NULL
+"""
+
+QUARANTINE_REQUESTS = r"""
+WITH r AS (SELECT DISTINCT request_id, key, action, content IS NULL AS no_body FROM access_requests)
+SELECT * FROM (
+  SELECT request_id, key, action,
+         CASE WHEN key IS NULL THEN 'null_key'
+              WHEN action IS NULL THEN 'null_action'
+              WHEN action NOT IN ('read', 'write', 'delete') THEN 'unknown_action'
+              WHEN starts_with(key, '/') THEN 'leading_slash'
+              WHEN contains(key, '//') THEN 'empty_segment'
+              WHEN list_has_any(string_split(key, '/'), ['.', '..']) THEN 'dot_segment'
+              WHEN regexp_matches(key, '^\s|\s$') THEN 'edge_space'
+              WHEN nfc_normalize(key) <> key THEN 'not_nfc'
+              WHEN action = 'write' AND no_body THEN 'missing_body' END AS problem
+  FROM r) WHERE problem IS NOT NULL
+"""
+
+KEY_HYGIENE_AUDIT = r"""
+WITH k AS (SELECT DISTINCT key, CASE WHEN ends_with(key, '/') THEN left(key, length(key) - 1) ELSE key END AS name FROM object_inventory),
+i AS (
+  SELECT key, unnest([
+    CASE WHEN starts_with(string_split(name, '/')[-1], '.') OR starts_with(string_split(name, '/')[-1], '_') THEN 'hidden' END,
+    CASE WHEN contains(name, '//') OR starts_with(name, '/') THEN 'empty_segment' END,
+    CASE WHEN list_has_any(string_split(name, '/'), ['.', '..']) THEN 'dot_segment' END,
+    CASE WHEN regexp_matches(name, '[ %#?\\\x{00}-\x{1F}\x{7F}]') THEN 'special_char' END,
+    CASE WHEN nfc_normalize(name) <> name THEN 'not_nfc' END,
+    CASE WHEN regexp_matches(name, '[^\x{00}-\x{7F}]') THEN 'non_ascii' END,
+    CASE WHEN strlen(name) > 1024 THEN 'too_long' END]) AS issue
+  FROM k)
+SELECT key, issue FROM i WHERE issue IS NOT NULL
+"""
+
+STALE_LISTINGS = "WITH " + CATALOG_CTE + """
+SELECT key, zone, size AS listed_size, octet_length(content) AS body_bytes, octet_length(content) - size AS difference
+FROM kcls WHERE content IS NOT NULL AND octet_length(content) <> size
+"""
+
 ORACLES = {
     "compile_policy": COMPILE_POLICY,
     "policy_matrix": POLICY_MATRIX,
@@ -469,7 +585,16 @@ ORACLES = {
     "daily_request_volume": DAILY_REQUEST_VOLUME,
     "write_volume_by_identity": WRITE_VOLUME_BY_IDENTITY,
     "policy_change_impact": POLICY_CHANGE_IMPACT,
-    "ingest_inventory": None,
+    "ingest_inventory": INGEST_INVENTORY,
+    "load_catalog_snapshot": INGEST_INVENTORY,
+    "effective_permissions": EFFECTIVE_PERMISSIONS,
+    "visible_objects": VISIBLE_OBJECTS,
+    "browse_locations": BROWSE_LOCATIONS,
+    "apply_daily_batches": APPLY_DAILY_BATCHES,
+    "record_request_validation": RECORD_REQUEST_VALIDATION,
+    "quarantine_requests": QUARANTINE_REQUESTS,
+    "key_hygiene_audit": KEY_HYGIENE_AUDIT,
+    "stale_listings": STALE_LISTINGS,
     "list_objects": LIST_OBJECTS,
     "list_folder": LIST_FOLDER,
     "folder_sizes": FOLDER_SIZES,
