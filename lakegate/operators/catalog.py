@@ -10,9 +10,16 @@ from lakegate.operators.joins import broadcast_if_small
 
 
 def distinct_objects(inventory: DataFrame, *columns: str) -> DataFrame:
-    """One row per key: repeated listing rows are identical copies and count once."""
+    """One row per key: repeated listing rows are identical copies and count once.
+
+    De-duplicating on ``key`` alone leaves the rows hash-partitioned and
+    sorted by key, so a following join or aggregation on ``key`` reuses that
+    shuffle instead of moving the object bodies a second time.
+    """
     cols = ["key", *[c for c in columns if c != "key"]]
-    return inventory.select(*cols).distinct()
+    if len(cols) == 1:
+        return inventory.select("key").distinct()
+    return inventory.select(*cols).dropDuplicates(["key"])
 
 
 def list_objects(objects: DataFrame, prefix: str) -> DataFrame:

@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def mark_bounded(df: DataFrame, rows: int) -> DataFrame:
+    """Record on this DataFrame object that it holds at most ``rows`` rows.
+
+    Used for tables whose size was proven when they were made (the compiled
+    policy); derived DataFrames do not inherit the mark.
+    """
+    df._lakegate_max_rows = rows
+    return df
+
+
 def is_local(df: DataFrame) -> bool:
-    """True for a table held by the driver (its size was known when it was made)."""
-    try:
-        return df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LocalRelation"
-    except Exception:
-        return False
+    """True for a table whose row bound was proven when it was made."""
+    return getattr(df, "_lakegate_max_rows", None) is not None
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegate.operators.joins import mark_bounded
 from lakegate.schemas import POLICY
 
 ACTIONS = ("read", "write", "delete")  # the three object actions a rule can grant
@@ -107,7 +108,7 @@ def compile_policy(rules: DataFrame) -> DataFrame:
         raise PolicyError("invalid rules: " + "; ".join(bad[:10]))
     if len(rows) > MAX_ZONES:
         raise PolicyError(f"more than {MAX_ZONES} zones")
-    return rules.sparkSession.createDataFrame([r[:4] for r in rows], POLICY)
+    return mark_bounded(rules.sparkSession.createDataFrame([r[:4] for r in rows], POLICY), len(rows))
 
 
 def policy_matrix(policy: DataFrame) -> DataFrame:

@@ -156,7 +156,14 @@ def browse_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decided_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decided(spark, tables_dir, "ts", "content")
+    """Decided requests for winner-only mutations.
+
+    Repeated deliveries are identical, so they win or lose together and the
+    per-key winner is the same with or without them; skipping the
+    de-duplication saves a full shuffle of the request bodies.
+    """
+    req = I.requests(spark, tables_dir).select("request_id", "ts", "identity_id", "action", "key", "content")
+    return A.decide(req, I.identities(spark, tables_dir), I.policy(spark, tables_dir))
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
