@@ -100,6 +100,11 @@ def get_records(records: DataFrame, calls: DataFrame) -> DataFrame:
     return ids.join(r, "id", "left").select("id", F.coalesce("_f", F.lit(False)).alias("found"), "content")
 
 
+def list_records(records: DataFrame) -> DataFrame:
+    """All records as ``(id, content)``, content exactly as stored."""
+    return records.select("id", "content")
+
+
 def replay(records: DataFrame, calls: DataFrame) -> DataFrame:
     """Apply create, update and delete calls per id in ``(ts, op_id)`` order.
 

@@ -43,3 +43,18 @@ def load_snapshot(spark: SparkSession, path: str, schema: T.StructType | None =
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
+
+
+def save_objects(objects: DataFrame, path: str) -> str:
+    """Save an objects catalog as a snapshot partitioned by zone (classify it first).
+
+    A catalog without a ``zone`` column is saved unpartitioned.
+    """
+    part = ["zone"] if "zone" in objects.columns else None
+    order = ["zone", "key"] if part else ["key"]
+    return save_snapshot(objects, path, partition_by=part, sort_by=order)
+
+
+def load_objects(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reload a catalog snapshot written by ``save_objects``."""
+    return load_snapshot(spark, path, schema)
