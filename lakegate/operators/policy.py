@@ -45,8 +45,8 @@ def _shape(rules: DataFrame) -> DataFrame:
     )
 
 
-def _problems(shaped: DataFrame) -> DataFrame:
-    """One row per violation: a bad pattern, principal or action, or a zone with two shapes."""
+def _rule_problem() -> F.Column:
+    """The first thing wrong with one rule, NULL when it is valid."""
     allowed = F.array(*[F.lit(a) for a in ACTIONS])
     problem = (
         F.when(F.col("path_pattern").isNull() | F.col("zone").isNull(), F.lit("bad pattern"))
@@ -55,60 +55,60 @@ def _problems(shaped: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.col("actions"), allowed)) > 0, F.lit("unknown action"))
         .when((F.col("principal") == OWNER) & ~F.col("owner_scoped"), F.lit("owner grant on a shared pattern"))
     )
-    per_rule = shaped.select(
-        F.concat_ws(" ", F.col("rule_id").cast("string"), F.col("path_pattern"), F.lit(":"), problem).alias("problem")
-    ).filter(problem.isNotNull())
-    mixed = (
-        shaped.filter(F.col("zone").isNotNull())
-        .groupBy("zone")
-        .agg(F.countDistinct("owner_scoped").alias("shapes"))
-        .filter("shapes > 1")
-        .select(F.concat(F.lit("two pattern shapes for zone "), F.col("zone")).alias("problem"))
+    return F.when(
+        problem.isNotNull(), F.concat_ws(" ", F.col("rule_id").cast("string"), F.col("path_pattern"), F.lit(":"), problem)
     )
-    return per_rule.unionByName(mixed)
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
-    """Rules with their zone and shape; raises PolicyError on any violation.
+def _by_zone(rules: DataFrame) -> DataFrame:
+    """One aggregation per zone: grants, shape, and every problem found."""
+    shaped = _shape(rules).withColumn("problem", _rule_problem())
+    grants = shaped.select("zone", "owner_scoped", "principal", "problem", F.explode_outer("actions").alias("action"))
+    return grants.groupBy("zone").agg(
+        F.bool_or("owner_scoped").alias("owner_scoped"),
+        F.bool_and("owner_scoped").alias("_all_scoped"),
+        F.array_sort(F.collect_set(F.when(F.col("principal") == AUTHENTICATED, F.col("action")))).alias(
+            "authenticated_actions"
+        ),
+        F.array_sort(F.collect_set(F.when(F.col("principal") == OWNER, F.col("action")))).alias("owner_actions"),
+        F.collect_set("problem").alias("_problems"),
+    )
+
+
+def _check(rows) -> None:
+    bad = []
+    for r in rows:
+        bad += sorted(r._problems)
+        if r.zone is not None and r.owner_scoped != r._all_scoped:
+            bad.append(f"two pattern shapes for zone {r.zone}")
+    if bad:
+        raise PolicyError("invalid rules: " + "; ".join(bad[:10]))
 
-    Only a bounded sample of offending rules reaches the driver.
-    """
-    shaped = _shape(rules)
-    sample = _problems(shaped).limit(10).collect()
-    if sample:
-        raise PolicyError("invalid rules: " + "; ".join(r.problem for r in sample))
-    return shaped
+
+def validate_rules(rules: DataFrame) -> None:
+    """Raise PolicyError when any rule is invalid or a zone has two pattern shapes."""
+    _check(_by_zone(rules).filter((F.size("_problems") > 0) | (F.col("owner_scoped") != F.col("_all_scoped"))).limit(10).collect())
 
 
 def compile_policy(rules: DataFrame) -> DataFrame:
     """One row per zone: ``zone, owner_scoped, authenticated_actions, owner_actions``.
 
     Action lists are distinct and sorted ascending, empty when nothing is
-    granted to that principal. Validation and compilation run as one job;
-    any violation raises ``PolicyError`` and nothing is returned.
+    granted to that principal. Validation and compilation are one
+    aggregation over the rules; any violation raises ``PolicyError`` and
+    nothing is returned.
     """
-    shaped = _shape(rules)
-    grants = shaped.select("zone", "owner_scoped", "principal", F.explode_outer("actions").alias("action"))
-    policy = grants.groupBy("zone").agg(
-        F.bool_or("owner_scoped").alias("owner_scoped"),
-        F.array_sort(F.collect_set(F.when(F.col("principal") == AUTHENTICATED, F.col("action")))).alias(
-            "authenticated_actions"
-        ),
-        F.array_sort(F.collect_set(F.when(F.col("principal") == OWNER, F.col("action")))).alias("owner_actions"),
-    )
     # The policy is configuration: once validated and proven small it is
-    # published as a local table, so every job broadcasts the same rows and
-    # a stream keeps the rules it started with.
-    both = policy.withColumn("problem", F.lit(None).cast("string")).unionByName(
-        _problems(shaped), allowMissingColumns=True
-    )
-    rows = both.limit(MAX_ZONES + 11).collect()
-    bad = [r.problem for r in rows if r.problem is not None]
-    if bad:
-        raise PolicyError("invalid rules: " + "; ".join(bad[:10]))
+    # published as a driver-held table, so every job broadcasts the same rows
+    # and a stream keeps the rules it started with.
+    rows = _by_zone(rules).limit(MAX_ZONES + 1).collect()
+    _check(rows)
     if len(rows) > MAX_ZONES:
         raise PolicyError(f"more than {MAX_ZONES} zones")
-    return mark_bounded(rules.sparkSession.createDataFrame([r[:4] for r in rows], POLICY), len(rows))
+    policy = rules.sparkSession.createDataFrame(
+        [(r.zone, r.owner_scoped, r.authenticated_actions, r.owner_actions) for r in rows], POLICY
+    )
+    return mark_bounded(policy, len(rows))
 
 
 def policy_matrix(policy: DataFrame) -> DataFrame:
