@@ -47,7 +47,7 @@ def records_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "records-stream")
     records = I.table(spark, tables_dir, "records")
     _run(J.start_records(spark, tables_dir, f"{root}/table", f"{root}/_checkpoint", records, I.identities(spark, tables_dir)))
-    return J.read_records_table(spark, records.select("id", "content"), f"{root}/table/states")
+    return J.read_records_table(spark, records.select("id", "content"), f"{root}/table")
 
 
 def signin_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

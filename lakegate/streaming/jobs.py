@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.operators import access as A
 from lakegate.operators import mutations as M
+from lakegate.operators import record_summaries as RS
 from lakegate.operators import records as R
 from lakegate.streaming import changelog as CL
 from lakegate.streaming.sources import read_log_stream
@@ -120,16 +121,6 @@ CALL = T.StructType(
         T.StructField("content", T.StringType()),
     ]
 )
-RECORD_STATE = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("last_op_id", T.LongType()),
-        T.StructField("present", T.BooleanType()),
-    ]
-)
-
-
 def start_records(
     spark: SparkSession,
     source: str,
@@ -145,42 +136,48 @@ def start_records(
 ) -> StreamingQuery:
     """Merge allowed record calls into the record table as they arrive.
 
-    Each batch appends its calls to ``<table>/calls`` and recomputes the
-    state of the ids it touched from all their logged calls, in (ts, op_id)
-    order, so a call that arrives late still takes effect in its place. The
-    new states (with tombstones for removed ids) go to ``<table>/states``.
+    The table is kept as fixed-size per-id summaries (see
+    ``operators.record_summaries``): each batch merges its calls into the
+    summaries of the ids it touches, so a call that arrives late still takes
+    effect in (ts, op_id) order without rereading history. Calls are also
+    appended to ``<table>/calls``; only ids hit by a late delete between two
+    creates already seen are rebuilt from it.
     """
     s = read_log_stream(spark, source, "record_requests", max_files_per_trigger)
     d = R.authorize_records(s, identities, allow)
-    calls_path, states_path = f"{table}/calls", f"{table}/states"
+    calls_path, summaries_path = f"{table}/calls", f"{table}/summaries"
     base = records.select("id", "content")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         muts = batch.filter(F.col("allowed") & R.is_mutation(F.col("op")) & F.col("record_id").isNotNull())
-        CL.write_batch(muts.select(*[f.name for f in CALL.fields]).distinct(), calls_path, batch_id)
-        logged = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") <= batch_id).drop("batch_id").distinct()
+        muts = muts.select(*[f.name for f in CALL.fields]).distinct()
+        CL.write_batch(muts, calls_path, batch_id)
+        muts = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") == batch_id).drop("batch_id")
         touched = muts.select(F.col("record_id").alias("id")).distinct()
-        history = logged.join(touched.withColumnRenamed("id", "record_id"), "record_id", "left_semi")
-        # Replaying an id's whole logged history from its base row gives its
-        # current state, whatever order the calls arrived in.
-        now = R.replay(base.join(touched, "id", "left_semi"), history).withColumn("present", F.lit(True))
-        states = touched.join(now, "id", "left").select(
-            "id", "content", "last_op_id", F.coalesce("present", F.lit(False)).alias("present")
-        )
-        CL.write_batch(states, states_path, batch_id)
+        old = read_summaries(spark, summaries_path, upto=batch_id - 1).join(touched, "id", "left_semi")
+        merged, lost = RS.merge(old, base, muts)
+        if lost.limit(1).count() > 0:
+            history = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") <= batch_id).drop("batch_id").distinct()
+            merged = merged.unionByName(RS.summarize(base, history, lost))
+        CL.write_batch(merged, summaries_path, batch_id)
 
     w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
-def read_records_table(spark: SparkSession, base: DataFrame, states_path: str, upto: int | None = None) -> DataFrame:
-    """The record table: base rows overlaid with each id's latest streamed state."""
-    st = CL.read_changes(spark, states_path, RECORD_STATE)
+def read_summaries(spark: SparkSession, summaries_path: str, upto: int | None = None) -> DataFrame:
+    """Each id's latest summary, from batches up to ``upto``."""
+    ch = CL.read_changes(spark, summaries_path, RS.SUMMARY)
     if upto is not None:
-        st = st.filter(F.col("batch_id") <= upto)
-    latest = CL.latest_per_key(st, "id")
-    kept = base.select("id", "content", F.lit(None).cast("bigint").alias("last_op_id")).join(latest.select("id"), "id", "left_anti")
-    return kept.unionByName(latest.filter(F.col("present")).select("id", "content", "last_op_id"))
+        ch = ch.filter(F.col("batch_id") <= upto)
+    return CL.latest_per_key(ch, "id")
+
+
+def read_records_table(spark: SparkSession, base: DataFrame, table: str) -> DataFrame:
+    """The record table: stored rows not touched by the stream, plus every touched id still present."""
+    st = RS.state(read_summaries(spark, f"{table}/summaries"))
+    kept = base.select("id", "content", F.lit(None).cast("bigint").alias("last_op_id")).join(st.select("id"), "id", "left_anti")
+    return kept.unionByName(st.filter(F.col("present")).select("id", "content", "last_op_id"))
 
 
 SIGNIN_STATE = T.StructType(

@@ -131,7 +131,7 @@ def test_record_stream_equals_batch_replay(spark, sf0001, scratch):
     for upto in (2, 4):
         _stage(paths, landing, upto)
         _run(J.start_records(spark, landing, table, ckpt, records, ids, max_files_per_trigger=1))
-    got = J.read_records_table(spark, records.select("id", "content"), f"{table}/states")
+    got = J.read_records_table(spark, records.select("id", "content"), table)
     calls = R.distinct_calls(read_table(spark, sf0001, "record_requests"), "ts", "identity_id", "op", "record_id", "content")
     want = R.replay(records, R.authorize_records(calls, ids).filter("allowed"))
     assert same(spark_rows(got, want.columns), spark_rows(want, want.columns))
