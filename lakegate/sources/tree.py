@@ -1,11 +1,13 @@
 """Scan a directory tree of files into an ``objects`` table.
 
 Spark's ``binaryFile`` source hides names starting with '.' or '_', so it
-is not a full inventory. This scan lists the tree itself: the driver lists
-only the root's immediate entries, tasks list each subtree recursively, and
-a second stage, repartitioned by path, reads the file bodies in parallel.
-Listing uses ``pyarrow.fs``, which understands local paths and object-store
-URIs alike.
+is not a full inventory. This scan lists the tree itself, entirely in
+tasks: it expands the tree breadth-first, one level per job, until there
+are enough directories to keep every task busy (so one huge subtree is
+split into its subfolders), then lists the remaining subtrees recursively
+in parallel. A final stage, repartitioned by path, reads the bodies.
+Listing uses ``pyarrow.fs``, which understands local paths and
+object-store URIs alike.
 """
 
 from __future__ import annotations
@@ -44,6 +46,36 @@ def _mtime(info) -> pd.Timestamp:
     return pd.Timestamp(info.mtime_ns, unit="ns").floor("us")
 
 
+ENTRIES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("is_dir", T.BooleanType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def _list_children(root: str):
+    """Immediate children of each directory: files and subdirectories."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, _ = _fs(root)
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                for i in filesystem.get_file_info(fs.FileSelector(path, recursive=False)):
+                    if i.type == fs.FileType.Directory:
+                        rows.append((i.path, True, None, None))
+                    elif i.type == fs.FileType.File:
+                        rows.append((i.path, False, i.size, _mtime(i)))
+            yield pd.DataFrame(rows, columns=["path", "is_dir", "size", "modified_at"])
+
+    return run
+
+
 def _list_entries(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -88,20 +120,32 @@ def _read_bodies(root: str, base: str, with_content: bool):
     return run
 
 
-def scan_objects(spark: SparkSession, root: str, with_content: bool = True, parallelism: int | None = None) -> DataFrame:
+def scan_objects(
+    spark: SparkSession, root: str, with_content: bool = True, parallelism: int | None = None, max_levels: int = 8
+) -> DataFrame:
     """Every regular file below ``root`` as ``key, size, content, modified_at``.
 
     Keys are paths relative to ``root`` with '/' separators, exactly as
     stored (no percent-encoding, no Unicode normalization). Empty files and
     hidden names are included.
     """
-    from pyarrow import fs
+    from lakegate.session import scratch_root
 
-    filesystem, base = _fs(root)
-    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    entries = [(i.path, i.type == fs.FileType.Directory) for i in top if i.type in (fs.FileType.Directory, fs.FileType.File)]
+    scratch_root(spark)  # each listed level is checkpointed there
+    _, base = _fs(root)
     n = parallelism or spark.sparkContext.defaultParallelism
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("is_dir", T.BooleanType())])
-    tops = spark.createDataFrame(entries, schema).repartition(max(1, min(n, len(entries) or 1)))
-    listing = tops.mapInPandas(_list_entries(root), LISTING)
+    frontier = spark.createDataFrame([(base,)], "path string")
+    files = []
+    for _ in range(max_levels):
+        listed = frontier.repartition(max(1, n), "path").mapInPandas(_list_children(root), ENTRIES).checkpoint()
+        files.append(listed.filter(~F.col("is_dir")).select("path", "size", "modified_at"))
+        frontier = listed.filter(F.col("is_dir")).select("path")
+        dirs = frontier.limit(4 * n).count()
+        if dirs == 0 or dirs >= 4 * n:
+            break
+    rest = frontier.select("path", F.lit(True).alias("is_dir")).repartition(max(1, n), "path")
+    files.append(rest.mapInPandas(_list_entries(root), LISTING))
+    listing = files[0]
+    for f in files[1:]:
+        listing = listing.unionByName(f)
     return listing.repartition(n, "path").mapInPandas(_read_bodies(root, base, with_content), OBJECTS)
