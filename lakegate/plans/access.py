@@ -12,8 +12,17 @@ from lakegate.plans import inputs as I
 
 
 def compile_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate ``access_rules`` and publish one policy row per zone."""
-    return I.policy(spark, tables_dir)
+    """Validate ``access_rules`` and publish one policy row per zone.
+
+    Invalid rules raise before anything is written. The published table is
+    what access jobs elsewhere can read instead of recompiling the rules.
+    """
+    from lakegate.schemas import POLICY
+    from lakegate.session import fresh_path
+    from lakegate.sources.snapshots import load_snapshot, save_snapshot
+
+    path = save_snapshot(I.policy(spark, tables_dir).coalesce(1), fresh_path(spark, "policy"))
+    return load_snapshot(spark, path, POLICY)
 
 
 def policy_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
