@@ -1,11 +1,11 @@
 """Per-batch change sets written by ``foreachBatch`` and merged on read.
 
 Without a transactional table format, a stream cannot update a Parquet
-table in place. Each micro-batch instead writes its changes to
-``<path>/batch_id=<n>``, overwriting that one folder if the batch is
-replayed after a failure, and readers take, per key, the row of the
-latest batch. Old batches can be folded into a new base snapshot at any
-time with ``compact``.
+table in place. Each micro-batch instead writes its changes to a new
+folder ``<path>/batch_id=<n>/run=<id>``; nothing is ever overwritten or
+deleted. A batch replayed after a failure reads the same input and writes
+the same rows again under another run id, and readers take one row per key
+from the latest batch, so the copies collapse.
 """
 
 from __future__ import annotations
@@ -16,18 +16,24 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changes; a replay of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's changes to a folder of their own."""
+    import uuid
+
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/run={uuid.uuid4().hex}")
 
 
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All change rows with their ``batch_id`` (empty when no batch was written yet)."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    """All change rows with their ``batch_id`` (empty when no batch was written yet).
+
+    Rows written twice by a replayed batch appear twice; callers reduce to
+    one row per key (or de-duplicate), which removes the copies.
+    """
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("run", T.StringType())])
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(full).parquet(path).drop("run")
     except Exception as ex:  # no batch folder yet
         if "PATH_NOT_FOUND" in str(ex) or "does not exist" in str(ex) or "UNABLE_TO_INFER_SCHEMA" in str(ex):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], full).drop("run")
         raise
 
 

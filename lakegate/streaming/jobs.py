@@ -152,7 +152,7 @@ def start_records(
         muts = batch.filter(F.col("allowed") & R.is_mutation(F.col("op")) & F.col("record_id").isNotNull())
         muts = muts.select(*[f.name for f in CALL.fields]).distinct()
         CL.write_batch(muts, calls_path, batch_id)
-        muts = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        muts = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") == batch_id).drop("batch_id").distinct()
         touched = muts.select(F.col("record_id").alias("id")).distinct()
         old = read_summaries(spark, summaries_path, upto=batch_id - 1).join(touched, "id", "left_semi")
         merged, lost = RS.merge(old, base, muts)

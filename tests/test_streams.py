@@ -170,3 +170,17 @@ def test_window_counts_resume_and_match_batch(spark, sf0001, scratch, inputs):
     )
     assert closed.count() > 0
     assert same(spark_rows(full, want.columns), spark_rows(want, want.columns))
+
+
+def test_replayed_batch_adds_nothing(spark, scratch):
+    from lakegate.streaming import changelog as CL
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{scratch}/log"
+    CL.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    CL.write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
+    CL.write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)  # the same batch replayed
+    got = {r.k: r.v for r in CL.latest_per_key(CL.read_changes(spark, path, schema), "k").collect()}
+    assert got == {"a": 2, "b": 1}
+    assert CL.read_changes(spark, f"{scratch}/none", schema).count() == 0
