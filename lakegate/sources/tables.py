@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, check: bool =
     """Read ``name`` from ``tables_dir`` and verify it against the declared schema.
 
     The check compares column names and types (nullability is not part of a
-    Parquet file's contract) and raises ``SchemaMismatch`` before any job runs,
+    Parquet file's guarantees) and raises ``SchemaMismatch`` before any job runs,
     so a producer that changes a column type fails loudly instead of being
     silently cast.
     """
