@@ -43,3 +43,50 @@ def latest_per_key(changes: DataFrame, key: str | list[str]) -> DataFrame:
     others = [c for c in changes.columns if c not in keys and c != "batch_id"]
     agg = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
     return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+_MARKER = T.StructType([T.StructField("upto", T.LongType())])
+_MARKER_READ = T.StructType([*_MARKER.fields, T.StructField("run", T.StringType())])
+
+
+def _last_compaction(spark: SparkSession, path: str, before: int | None) -> int | None:
+    """The newest compacted batch id (at most ``before``), from the marker folder."""
+    try:
+        marks = spark.read.schema(_MARKER_READ).parquet(f"{path}/_compacted")
+    except Exception as ex:
+        if "PATH_NOT_FOUND" in str(ex) or "does not exist" in str(ex) or "UNABLE_TO_INFER_SCHEMA" in str(ex):
+            return None
+        raise
+    if before is not None:
+        marks = marks.filter(F.col("upto") <= before)
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Change rows from the last compaction on (batches up to ``upto``).
+
+    Older batch folders are pruned by the ``batch_id`` partition filter and
+    never read.
+    """
+    ch = read_changes(spark, path, schema)
+    start = _last_compaction(spark, path, upto)
+    if start is not None:
+        ch = ch.filter(F.col("batch_id") >= start)
+    if upto is not None:
+        ch = ch.filter(F.col("batch_id") <= upto)
+    return ch
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, reduce, batch_id: int) -> None:
+    """Fold every change up to ``batch_id`` into one snapshot inside that batch's folder.
+
+    ``reduce`` turns change rows into one row per key (with the schema's
+    columns). The snapshot is written first and the marker after it, so a
+    crash in between only costs a repeat of the compaction.
+    """
+    current = reduce(read_current(spark, path, schema, upto=batch_id))
+    write_batch(current.select(*schema.names), path, batch_id)
+    import uuid
+
+    marker = spark.createDataFrame([(batch_id,)], _MARKER)
+    marker.write.mode("errorifexists").parquet(f"{path}/_compacted/run={uuid.uuid4().hex}")

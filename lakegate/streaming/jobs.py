@@ -19,6 +19,9 @@ from lakegate.streaming.sources import read_log_stream
 DEDUP_DELAY = "10 minutes"
 # Rows up to this late by event time are still counted in windows.
 LATENESS = "4 days"
+# Change sets are folded into one snapshot every this many micro-batches, so
+# readers never scan more than this many batch folders plus one snapshot.
+COMPACT_EVERY = 50
 
 
 def event_time(col: str) -> F.Column:
@@ -89,6 +92,7 @@ def start_apply(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Record each micro-batch's winning allowed write or delete per key.
 
@@ -100,16 +104,24 @@ def start_apply(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         CL.write_batch(M.mutation_winners(batch), changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            CL.compact(spark, changes, MUTATION, _latest_mutation, batch_id)
 
     w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
+def _latest_mutation(changes: DataFrame) -> DataFrame:
+    """Per key, the change with the greatest (ts, request_id) over all batches."""
+    latest = changes.groupBy("key").agg(
+        F.max_by(F.struct("action", "request_id", "ts", "content"), F.struct("ts", "request_id")).alias("w")
+    )
+    return latest.select("key", "w.action", "w.request_id", "w.ts", "w.content")
+
+
 def maintained_catalog(spark: SparkSession, base: DataFrame, changes: str) -> DataFrame:
     """The catalog after every applied batch: per key the greatest (ts, request_id) decides."""
-    ch = CL.read_changes(spark, changes, MUTATION)
-    latest = ch.groupBy("key").agg(F.max_by(F.struct("action", "request_id", "ts", "content"), F.struct("ts", "request_id")).alias("w"))
-    return M.apply_winners(base, latest.select("key", "w.action", "w.request_id", "w.ts", "w.content"))
+    return M.apply_winners(base, _latest_mutation(CL.read_current(spark, changes, MUTATION)))
 
 
 CALL = T.StructType(
@@ -133,6 +145,7 @@ def start_records(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Merge allowed record calls into the record table as they arrive.
 
@@ -160,6 +173,8 @@ def start_records(
             history = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") <= batch_id).drop("batch_id").distinct()
             merged = merged.unionByName(RS.summarize(base, history, lost))
         CL.write_batch(merged, summaries_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            CL.compact(spark, summaries_path, RS.SUMMARY, lambda ch: CL.latest_per_key(ch, "id"), batch_id)
 
     w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
@@ -167,10 +182,7 @@ def start_records(
 
 def read_summaries(spark: SparkSession, summaries_path: str, upto: int | None = None) -> DataFrame:
     """Each id's latest summary, from batches up to ``upto``."""
-    ch = CL.read_changes(spark, summaries_path, RS.SUMMARY)
-    if upto is not None:
-        ch = ch.filter(F.col("batch_id") <= upto)
-    return CL.latest_per_key(ch, "id")
+    return CL.latest_per_key(CL.read_current(spark, summaries_path, RS.SUMMARY, upto), "id")
 
 
 def read_records_table(spark: SparkSession, base: DataFrame, table: str) -> DataFrame:
@@ -199,6 +211,7 @@ def start_signin_state(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each identity's latest sign_in / sign_out as a streaming aggregation.
 
@@ -219,13 +232,15 @@ def start_signin_state(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         CL.write_batch(batch, table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            CL.compact(spark, table, SIGNIN_STATE, lambda ch: CL.latest_per_key(ch, "identity_id"), batch_id)
 
     w = out.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
 def read_signin_state(spark: SparkSession, table: str) -> DataFrame:
-    return CL.latest_per_key(CL.read_changes(spark, table, SIGNIN_STATE), "identity_id")
+    return CL.latest_per_key(CL.read_current(spark, table, SIGNIN_STATE), "identity_id")
 
 
 DECISIONS = T.StructType(

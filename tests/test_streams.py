@@ -93,7 +93,8 @@ def test_catalog_stream_equals_batch_apply(spark, sf0001, scratch, inputs):
     base = C.distinct_objects(inputs["inv"], "size", "content")
     for upto in (1, 4):
         _stage(paths, landing, upto)
-        _run(J.start_apply(spark, landing, changes, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1))
+        _run(J.start_apply(spark, landing, changes, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1, compact_every=2))
+    assert os.path.isdir(f"{changes}/_compacted")
     got = J.maintained_catalog(spark, base, changes)
     decided = A.decide(A.distinct_requests(inputs["req"], "ts", "identity_id", "action", "key", "content"), inputs["ids"], inputs["policy"])
     want = M.apply_requests(base, decided)
@@ -130,7 +131,7 @@ def test_record_stream_equals_batch_replay(spark, sf0001, scratch):
     ids = read_table(spark, sf0001, "identities")
     for upto in (2, 4):
         _stage(paths, landing, upto)
-        _run(J.start_records(spark, landing, table, ckpt, records, ids, max_files_per_trigger=1))
+        _run(J.start_records(spark, landing, table, ckpt, records, ids, max_files_per_trigger=1, compact_every=3))
     got = J.read_records_table(spark, records.select("id", "content"), table)
     calls = R.distinct_calls(read_table(spark, sf0001, "record_requests"), "ts", "identity_id", "op", "record_id", "content")
     want = R.replay(records, R.authorize_records(calls, ids).filter("allowed"))
@@ -142,7 +143,7 @@ def test_signin_stream_equals_batch(spark, sf0001, scratch):
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     for upto in (1, 3):
         _stage(paths, landing, upto)
-        _run(J.start_signin_state(spark, landing, table, ckpt, max_files_per_trigger=1))
+        _run(J.start_signin_state(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=2))
     got = J.read_signin_state(spark, table)
     want = audits.signin_state(spark, sf0001)
     assert same(spark_rows(got, want.columns), spark_rows(want, want.columns))
