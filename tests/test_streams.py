@@ -185,3 +185,18 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     got = {r.k: r.v for r in CL.latest_per_key(CL.read_changes(spark, path, schema), "k").collect()}
     assert got == {"a": 2, "b": 1}
     assert CL.read_changes(spark, f"{scratch}/none", schema).count() == 0
+
+
+def test_denial_bursts_fire_at_the_threshold(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 0, 10)
+    # Made-up decisions for the test: 20 denials in one window, 19 in another.
+    rows = [(i, t0 + dt.timedelta(seconds=10 * i), "burst", "not_granted" if i % 2 else "guest", False) for i in range(20)]
+    rows += [(100 + i, t0 + dt.timedelta(minutes=10, seconds=i), "quiet", "not_granted", False) for i in range(19)]
+    rows += [(200, t0, "burst", "authenticated_grant", True)]
+    df = spark.createDataFrame(rows, "request_id long, ts timestamp_ntz, identity_id string, reason string, allowed boolean")
+    got = J.denial_bursts(J.with_event_time(df)).collect()
+    assert [(r.identity_id, r.window_start, r.denied, list(r.reasons)) for r in got] == [
+        ("burst", dt.datetime(2026, 3, 1, 0, 10), 20, ["guest", "not_granted"])
+    ]
