@@ -41,12 +41,27 @@ def decided(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return A.decide(base, I.identities(spark, tables_dir), I.policy(spark, tables_dir))
 
 
+def decisions(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Every delivered request with its decision, repeated deliveries included.
+
+    The decision joins are broadcasts, so deciding first costs no shuffle;
+    reports then project the few columns they aggregate and de-duplicate
+    that narrow projection with ``one_per_request``, instead of shuffling
+    whole keys and bodies to de-duplicate the raw log.
+    """
+    cols = ["request_id", "identity_id", "action", "key", *extra]
+    return A.decide(I.requests(spark, tables_dir).select(*cols), I.identities(spark, tables_dir), I.policy(spark, tables_dir))
+
+
+def one_per_request(df: DataFrame, *columns) -> DataFrame:
+    """One row per request over the given columns (copies decide identically)."""
+    return df.select("request_id", *columns).distinct()
+
+
 def access_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and allowed requests by first key segment and action."""
-    d = decided(spark, tables_dir)
-    return d.groupBy(first_segment("key").alias("segment"), "action").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if("allowed").alias("allowed")
-    )
+    d = one_per_request(decisions(spark, tables_dir), first_segment("key").alias("segment"), "action", "allowed")
+    return d.groupBy("segment", "action").agg(F.count(F.lit(1)).alias("requests"), F.count_if("allowed").alias("allowed"))
 
 
 def signed_in_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +121,7 @@ def visible_objects(spark: SparkSession, tables_dir: str, identity_id: str | Non
 
 def denial_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Denied requests by reason, zone and action."""
-    d = decided(spark, tables_dir).filter(~F.col("allowed"))
+    d = one_per_request(decisions(spark, tables_dir).filter(~F.col("allowed")), "reason", "zone", "action", "identity_id")
     return d.groupBy("reason", "zone", "action").agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("identity_id").alias("identities")
     )
@@ -114,12 +129,13 @@ def denial_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_user_protected_reads(spark: SparkSession, tables_dir: str, zone: str = "protected-useronlyreadwritedelete") -> DataFrame:
     """Allowed reads of owner folders in ``zone`` by callers other than the owner."""
-    d = decided(spark, tables_dir).filter(
+    d = decisions(spark, tables_dir).filter(
         (F.col("zone") == zone)
         & (F.col("action") == "read")
         & F.col("allowed")
         & (F.col("identity_id") != F.col("owner_id"))
     )
+    d = one_per_request(d, "owner_id", "identity_id", "key")
     return d.groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("reads"),
         F.countDistinct("identity_id").alias("readers"),
@@ -129,8 +145,8 @@ def cross_user_protected_reads(spark: SparkSession, tables_dir: str, zone: str =
 
 def top_denied_identities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k callers with the most denied requests and their most frequent reason."""
-    d = decided(spark, tables_dir).filter(~F.col("allowed") & F.col("identity_id").isNotNull())
-    per_reason = d.groupBy("identity_id", "reason").count()
+    d = decisions(spark, tables_dir).filter(~F.col("allowed") & F.col("identity_id").isNotNull())
+    per_reason = one_per_request(d, "identity_id", "reason").groupBy("identity_id", "reason").count()
     per_id = per_reason.groupBy("identity_id").agg(
         F.sum("count").alias("denied"),
         F.min_by("reason", F.struct(-F.col("count"), F.col("reason"))).alias("top_reason"),
@@ -148,7 +164,7 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
 def hot_objects_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k keys with the most allowed reads."""
-    d = decided(spark, tables_dir).filter((F.col("action") == "read") & F.col("allowed"))
+    d = one_per_request(decisions(spark, tables_dir).filter((F.col("action") == "read") & F.col("allowed")), "key", "identity_id")
     per_key = d.groupBy("key").agg(F.count(F.lit(1)).alias("reads"), F.countDistinct("identity_id").alias("readers"))
     top = per_key.orderBy(F.desc("reads"), F.asc("key")).limit(k)
     return _ranked(top, [F.desc("reads"), F.asc("key")]).select("rank", "key", "reads", "readers")
@@ -156,23 +172,25 @@ def hot_objects_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, allowed requests, callers and bytes written per day and action."""
-    d = decided(spark, tables_dir, "ts", "content")
-    written = F.when(F.col("allowed") & (F.col("action") == "write"), F.octet_length("content"))
-    return d.groupBy(F.to_date("ts").alias("day"), "action").agg(
+    d = decisions(spark, tables_dir, "ts", "content")
+    written = F.when(F.col("allowed") & (F.col("action") == "write"), F.octet_length("content")).alias("_written")
+    d = one_per_request(d, F.to_date("ts").alias("day"), "action", "allowed", "identity_id", written)
+    return d.groupBy("day", "action").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if("allowed").alias("allowed"),
         F.countDistinct("identity_id").alias("callers"),
-        F.coalesce(F.sum(written), F.lit(0)).cast("bigint").alias("bytes_written"),
+        F.coalesce(F.sum("_written"), F.lit(0)).cast("bigint").alias("bytes_written"),
     )
 
 
 def write_volume_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed writes, bytes and denied write attempts per caller."""
-    d = decided(spark, tables_dir, "content").filter((F.col("action") == "write") & F.col("identity_id").isNotNull())
+    d = decisions(spark, tables_dir, "content").filter((F.col("action") == "write") & F.col("identity_id").isNotNull())
+    d = one_per_request(d, "identity_id", "allowed", "key", F.coalesce(F.octet_length("content"), F.lit(0)).alias("_n"))
     ok = F.col("allowed")
     return d.groupBy("identity_id").agg(
         F.count_if(ok).alias("writes"),
-        F.coalesce(F.sum(F.when(ok, F.coalesce(F.octet_length("content"), F.lit(0)))), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum(F.when(ok, F.col("_n"))), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(~ok).alias("denied"),
         F.countDistinct(F.when(ok, F.col("key"))).alias("keys"),
     )

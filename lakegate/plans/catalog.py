@@ -11,7 +11,7 @@ from lakegate.operators import access as A
 from lakegate.operators import catalog as C
 from lakegate.operators import mutations as M
 from lakegate.plans import inputs as I
-from lakegate.plans.access import decided
+from lakegate.plans.access import decided, decisions
 from lakegate.schemas import CATALOG
 from lakegate.session import fresh_path
 from lakegate.sources.snapshots import load_snapshot, save_snapshot
@@ -190,7 +190,9 @@ def apply_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.write_winners(decided(spark, tables_dir, "ts"))
+    d = decisions(spark, tables_dir, "ts").filter(F.col("allowed") & (F.col("action") == "write"))
+    d = d.select("request_id", "ts", "identity_id", "action", "key", "allowed").distinct()
+    return M.write_winners(d)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def not_found_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cold_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored objects (not folder markers) with no allowed read during the period."""
-    read_keys = decided(spark, tables_dir).filter((F.col("action") == "read") & F.col("allowed")).select("key").distinct()
+    read_keys = decisions(spark, tables_dir).filter((F.col("action") == "read") & F.col("allowed")).select("key").distinct()
     objs = catalog(spark, tables_dir, "size", "last_modified").filter(~F.col("key").endswith("/"))
     return objs.join(read_keys, "key", "left_anti").select("key", "size", "last_modified")
 
@@ -241,7 +243,7 @@ def apply_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     dw = spark.read.parquet(path)
     deltas = M.daily_states(base, dw)
     totals = base.agg(F.count(F.lit(1)).alias("n0"), F.coalesce(F.sum("size"), F.lit(0)).alias("b0")).collect()[0]
-    span = decided(spark, tables_dir, "ts").agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
+    span = I.requests(spark, tables_dir).agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = days.join(deltas, "day", "left")
