@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import BROADCAST_ROWS, broadcast_if_small, fits, is_local, lookup_join
+from lakegate.operators.joins import BROADCAST_ROWS, broadcast_if_small, fits, is_local
 from lakegate.operators.policy import ACTIONS, MAX_ZONES
 
 # Reasons in the order they are tested; the first that applies is reported.

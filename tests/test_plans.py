@@ -1,6 +1,5 @@
 """Physical plans: pushed filters, pruned columns, broadcast policy joins, no Python in decisions."""
 
-from lakegate.operators import access as A
 from lakegate.operators import catalog as C
 from lakegate.plans import access as PA
 from lakegate.plans import catalog as PC
