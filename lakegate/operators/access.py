@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import BROADCAST_ROWS, broadcast_if_small, fits, is_local
+from lakegate.operators.joins import broadcast_if_small, fits, hot_split_join, is_local, proven_small
 from lakegate.operators.policy import ACTIONS, MAX_ZONES
 
 # Reasons in the order they are tested; the first that applies is reported.
@@ -84,7 +84,7 @@ def signed_in_identities(identities: DataFrame) -> DataFrame:
     return _signed_rows(identities).distinct()
 
 
-def signed_in_side(identities: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def signed_in_side(identities: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The signed-in ids as a join side, broadcast when proven small.
 
     The size check counts the filtered rows before de-duplication, which
@@ -96,10 +96,16 @@ def signed_in_side(identities: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
 def flag_signed_in(df: DataFrame, identities: DataFrame, id_col: str = "identity_id", out: str = "signed_in") -> DataFrame:
     """Add ``out``: true when ``id_col`` exactly equals a signed-in identity."""
-    signed = signed_in_side(identities).select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
-    return df.join(signed, id_col, "left").withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop(
-        "_signed_in"
-    )
+    ids = signed_in_identities(identities)
+    signed = ids.select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
+    if proven_small(ids, bound=_signed_rows(identities)):
+        j = df.join(F.broadcast(signed), id_col, "left")
+    elif df.isStreaming:
+        j = df.join(signed, id_col, "left")
+    else:
+        # Too many identities to broadcast: split off the busiest callers.
+        j = hot_split_join(df, signed, id_col)
+    return j.withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop("_signed_in")
 
 
 def _grant(action: Column, suffix: str = "", identity: Column | None = None, owner: Column | None = None):
