@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import broadcast_if_small, fits, hot_split_join, is_local, proven_small
+from lakegate.operators.joins import fits, is_local, skew_safe_lookup
 from lakegate.operators.policy import ACTIONS, MAX_ZONES
 
 # Reasons in the order they are tested; the first that applies is reported.
@@ -84,27 +84,15 @@ def signed_in_identities(identities: DataFrame) -> DataFrame:
     return _signed_rows(identities).distinct()
 
 
-def signed_in_side(identities: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """The signed-in ids as a join side, broadcast when proven small.
+def flag_signed_in(df: DataFrame, identities: DataFrame, id_col: str = "identity_id", out: str = "signed_in") -> DataFrame:
+    """Add ``out``: true when ``id_col`` exactly equals a signed-in identity.
 
-    The size check counts the filtered rows before de-duplication, which
-    needs no shuffle; beyond the bound the join is a shuffle join on the
-    id, where adaptive execution splits the partition of a very busy caller.
+    The signed-in ids are broadcast when counting the filtered rows (before
+    de-duplication, so without a shuffle) proves there are at most two
+    million; otherwise the busiest callers are split off the shuffle join.
     """
-    return broadcast_if_small(signed_in_identities(identities), max_rows, bound=_signed_rows(identities))
-
-
-def flag_signed_in(df: DataFrame, identities: DataFrame, id_col: str = "identity_id", out: str = "signed_in") -> DataFrame:
-    """Add ``out``: true when ``id_col`` exactly equals a signed-in identity."""
-    ids = signed_in_identities(identities)
-    signed = ids.select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
-    if proven_small(ids, bound=_signed_rows(identities)):
-        j = df.join(F.broadcast(signed), id_col, "left")
-    elif df.isStreaming:
-        j = df.join(signed, id_col, "left")
-    else:
-        # Too many identities to broadcast: split off the busiest callers.
-        j = hot_split_join(df, signed, id_col)
+    signed = signed_in_identities(identities).select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
+    j = skew_safe_lookup(df, signed, id_col, bound=_signed_rows(identities))
     return j.withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop("_signed_in")
 
 
@@ -174,15 +162,14 @@ def authorize_requests(requests: DataFrame, identities: DataFrame, policy: DataF
 def signed_in_only(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """Distinct requests whose caller exactly equals a signed-in identity."""
     base = distinct_requests(requests, "identity_id", "action", "key")
-    return base.join(signed_in_side(identities), "identity_id", "left_semi").select("request_id", "identity_id", "action", "key")
+    return flag_signed_in(base, identities).filter(F.col("signed_in")).select("request_id", "identity_id", "action", "key")
 
 
 def guest_causes(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """Why each guest request is a guest: null_identity, unknown_identity or not_signed_in."""
     base = distinct_requests(requests, "identity_id")
     raw = identities.select("identity_id", F.lit(True).alias("_known"), "authenticated")
-    ids = broadcast_if_small(raw.dropDuplicates(["identity_id"]), bound=raw)
-    j = base.join(ids, "identity_id", "left")
+    j = skew_safe_lookup(base, raw.dropDuplicates(["identity_id"]), "identity_id", bound=raw)
     cause = (
         F.when(F.col("identity_id").isNull(), F.lit("null_identity"))
         .when(F.col("_known").isNull(), F.lit("unknown_identity"))

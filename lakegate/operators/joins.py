@@ -150,3 +150,17 @@ def hot_split_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "left",
     hot_rows = fact.join(hot, on, "left_semi").join(hot_dim, on, how)
     cold_rows = fact.join(hot, on, "left_anti").join(dim, on, how)
     return hot_rows.unionByName(cold_rows)
+
+
+def skew_safe_lookup(fact: DataFrame, dim: DataFrame, on: str, *, bound: DataFrame | None = None) -> DataFrame:
+    """Left join ``fact`` to ``dim`` (unique on ``on``), whatever the sizes and skew.
+
+    A proven-small ``dim`` is broadcast; a streaming ``fact`` joins directly
+    (its micro-batches are small); otherwise the hottest keys are split off
+    with ``hot_split_join``.
+    """
+    if proven_small(dim, bound=bound):
+        return fact.join(F.broadcast(dim), on, "left")
+    if fact.isStreaming:
+        return fact.join(dim, on, "left")
+    return hot_split_join(fact, dim, on)

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegate.operators.access import flag_signed_in
 from lakegate.operators.joins import lookup_join
-from lakegate.operators.access import signed_in_side
 
 OPS = ("create", "get", "update", "delete", "list")  # the five record operations
 
@@ -41,8 +41,7 @@ def authorize_records(calls: DataFrame, identities: DataFrame, allow: tuple[str,
     identity, else ``guest``. Reasons: ``unknown_op`` (op not exactly one of
     the five), ``principal_not_allowed``, ``granted``.
     """
-    signed = signed_in_side(identities).select(F.col("identity_id"), F.lit(True).alias("_s"))
-    j = calls.join(signed, "identity_id", "left")
+    j = flag_signed_in(calls, identities, out="_s")
     principal = F.when(F.col("_s"), F.lit("signed_in")).otherwise(F.lit("guest"))
     known = F.coalesce(F.col("op").isin(*OPS), F.lit(False))
     permitted = principal.isin(*allow)
