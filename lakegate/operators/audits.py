@@ -50,7 +50,12 @@ def colliding_keys(keys: DataFrame) -> DataFrame:
     group's key list is the output itself and holds only the colliding
     variants.
     """
-    folded = keys.select("key", casefold_nfc(F.col("key")).alias("normalized"))
+    # ASCII keys are already NFC and fold to their ASCII lower case, so only
+    # keys with other characters go through Python.
+    non_ascii = F.col("key").rlike(r"[^\x00-\x7F]")
+    ascii_keys = keys.filter(~non_ascii).select("key", F.lower("key").alias("normalized"))
+    other = keys.filter(non_ascii).select("key", casefold_nfc(F.col("key")).alias("normalized"))
+    folded = ascii_keys.unionByName(other)
     return (
         folded.groupBy("normalized")
         .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("key")).alias("keys"))
