@@ -9,12 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lakegate") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "lakegate",
+    partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with adaptive execution and skew-join splitting switched on.
 
-    On a cluster, pass the cluster's master and a shuffle partition count
-    sized so one partition holds roughly 128-256 MB of shuffle data; adaptive
-    execution then coalesces small partitions and splits skewed ones.
+    On a cluster, pass the cluster's master and a shuffle partition count of
+    roughly (largest shuffle size / ``partition_bytes``); adaptive execution
+    then coalesces small partitions towards ``partition_bytes`` and splits
+    skewed ones. Parquet scans are split at the same size, so every task
+    reads and shuffles a bounded amount and spills predictably.
     """
     return (
         SparkSession.builder.master(master)
@@ -25,6 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
