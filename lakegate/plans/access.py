@@ -216,3 +216,17 @@ def policy_change_impact(spark: SparkSession, tables_dir: str, drop_rule_ids: tu
         d.select("request_id", F.col("allowed").alias("allowed_before"), allowed_after.alias("allowed_after"), reason_after.alias("reason_after"))
         .filter(F.col("allowed_before") != F.col("allowed_after"))
     )
+
+
+def owner_exposure_daily(spark: SparkSession, tables_dir: str, zone: str = "protected-useronlyreadwritedelete") -> DataFrame:
+    """Per owner and day: allowed reads of the owner's folder in ``zone`` by other callers.
+
+    ``readers`` is the number of distinct other identities; a folder read by
+    many different people on one day is widely exposed even though only its
+    owner can change it.
+    """
+    d = decisions(spark, tables_dir, "ts").filter(
+        (F.col("zone") == zone) & (F.col("action") == "read") & F.col("allowed") & (F.col("identity_id") != F.col("owner_id"))
+    )
+    d = one_per_request(d, "owner_id", F.to_date("ts").alias("day"), "identity_id")
+    return d.groupBy("owner_id", "day").agg(F.count(F.lit(1)).alias("reads"), F.countDistinct("identity_id").alias("readers"))

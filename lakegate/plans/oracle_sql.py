@@ -569,6 +569,13 @@ SELECT key, zone, size AS listed_size, octet_length(content) AS body_bytes, octe
 FROM kcls WHERE content IS NOT NULL AND octet_length(content) <> size
 """
 
+OWNER_EXPOSURE_DAILY = "WITH " + DECIDED_CTE + """
+SELECT owner_id, CAST(ts AS DATE) AS day, count(*) AS reads, count(DISTINCT identity_id) AS readers
+FROM decided
+WHERE zone = 'protected-useronlyreadwritedelete' AND action = 'read' AND allowed AND identity_id <> owner_id
+GROUP BY ALL
+"""
+
 ORACLES = {
     "compile_policy": COMPILE_POLICY,
     "policy_matrix": POLICY_MATRIX,
@@ -595,6 +602,7 @@ ORACLES = {
     "quarantine_requests": QUARANTINE_REQUESTS,
     "key_hygiene_audit": KEY_HYGIENE_AUDIT,
     "stale_listings": STALE_LISTINGS,
+    "owner_exposure_daily": OWNER_EXPOSURE_DAILY,
     "list_objects": LIST_OBJECTS,
     "list_folder": LIST_FOLDER,
     "folder_sizes": FOLDER_SIZES,
