@@ -6,29 +6,9 @@ from lakegate.plans.oracle_sql import ORACLES, STREAM_ORACLES
 from lakegate.plans import streams
 from tests.helpers import diff, duck, job, rows, same, spark_rows
 
-# The odd tables hold NULLs, repeated rows and repeated keys.
-ODD_CHECKED = [
-    "authorize_requests",
-    "access_summary",
-    "guest_requests",
-    "classify_keys",
-    "resolve_locations",
-    "list_folder",
-    "folder_sizes",
-    "zone_usage",
-    "apply_request_batch",
-    "read_objects",
-    "snapshot_diff",
-    "update_records",
-    "create_records",
-    "duplicate_creates",
-    "auth_sessions",
-    "authorize_as_of_signin",
-    "identity_access_counts",
-    "object_access_counts",
-    "policy_change_impact",
-    "duplicate_emails",
-]
+# The odd tables hold NULLs, repeated rows and repeated keys; every job with
+# a SQL statement is checked on them too.
+ODD_CHECKED = sorted(ORACLES)
 
 
 def _check(spark, tables_dir, name, fn, sql):
