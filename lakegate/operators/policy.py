@@ -90,6 +90,20 @@ def validate_rules(rules: DataFrame) -> None:
     _check(_by_zone(rules).filter((F.size("_problems") > 0) | (F.col("owner_scoped") != F.col("_all_scoped"))).limit(10).collect())
 
 
+def compile_policy_rows(rules: DataFrame) -> list[tuple]:
+    """The validated policy as ``(zone, owner_scoped, authenticated_actions, owner_actions)`` tuples."""
+    rows = _by_zone(rules).limit(MAX_ZONES + 1).collect()
+    _check(rows)
+    if len(rows) > MAX_ZONES:
+        raise PolicyError(f"more than {MAX_ZONES} zones")
+    return [(r.zone, r.owner_scoped, r.authenticated_actions, r.owner_actions) for r in rows]
+
+
+def policy_frame(spark, rows: list[tuple]) -> DataFrame:
+    """A driver-held policy table from validated rows, marked with its row bound."""
+    return mark_bounded(spark.createDataFrame(rows, POLICY), len(rows))
+
+
 def compile_policy(rules: DataFrame) -> DataFrame:
     """One row per zone: ``zone, owner_scoped, authenticated_actions, owner_actions``.
 
@@ -101,14 +115,7 @@ def compile_policy(rules: DataFrame) -> DataFrame:
     # The policy is configuration: once validated and proven small it is
     # published as a driver-held table, so every job broadcasts the same rows
     # and a stream keeps the rules it started with.
-    rows = _by_zone(rules).limit(MAX_ZONES + 1).collect()
-    _check(rows)
-    if len(rows) > MAX_ZONES:
-        raise PolicyError(f"more than {MAX_ZONES} zones")
-    policy = rules.sparkSession.createDataFrame(
-        [(r.zone, r.owner_scoped, r.authenticated_actions, r.owner_actions) for r in rows], POLICY
-    )
-    return mark_bounded(policy, len(rows))
+    return policy_frame(rules.sparkSession, compile_policy_rows(rules))
 
 
 def policy_matrix(policy: DataFrame) -> DataFrame:
