@@ -54,3 +54,19 @@ def test_invalid_rules_fail_the_policy_job(spark, sf0001, scratch):
     pq.write_table(t, os.path.join(scratch, "access_rules.parquet"))
     with pytest.raises(PolicyError):
         access.compile_policy(spark, scratch)
+
+
+def test_changed_rules_are_compiled_again(spark, sf0001, scratch):
+    from lakegate.operators.policy import PolicyError
+    from lakegate.plans import inputs
+
+    path = os.path.join(scratch, "access_rules.parquet")
+    t = pq.read_table(os.path.join(sf0001, "access_rules.parquet"))
+    pq.write_table(t, path)
+    assert inputs.policy(spark, scratch).count() == 5
+    patterns = t.column("path_pattern").to_pylist()
+    patterns[0] = "media-readwritedelete/**/*"
+    pq.write_table(t.set_column(1, t.schema.field("path_pattern"), pa.array(patterns, pa.string())), path)
+    os.utime(path, ns=(os.stat(path).st_mtime_ns + 10**9,) * 2)
+    with pytest.raises(PolicyError):
+        inputs.policy(spark, scratch)
