@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +23,9 @@ from lakegate.llm.common import read_documents
 ROUND_TOKENS = 1 << 22
 ROUND_ITEMS = 1 << 13
 # Words whose ids are remembered, in each of two generations.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
+# Letters with or without punctuation after them: one or two units of the tokenizer.
+PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?|)]*)")
 WITH_IDS = T.StructField("ids", T.BinaryType())
 PIECES = T.StructType(
     [
@@ -46,19 +50,43 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.new, self.old = Tokenizer.from_str(tokenizer), {}, {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.new) > REMEMBERED:
             self.new, self.old = {}, self.new
-        lost = []
+        plain, units, other = [], [], []
         for w in dict.fromkeys(words):
             if w in self.old:
                 self.new[w] = self.old[w]
             elif w not in self.new:
-                lost.append(w)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in lost], add_special_tokens=False)
-        for w, e in zip(lost, found):
+                text = w.decode()
+                n = self._units(text)
+                (plain if n else other).append((w, text))
+                units += [n] * (n > 0)
+        found = self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)
+        for (w, _), e in zip(other, found):
             self.new[w] = np.array(e.ids, "<u4").tobytes()
+        # Plain words are encoded in rows of many, which is faster, and parted again at the ends of their units.
+        rows = [plain[at : at + 64] for at in range(0, len(plain), 64)]
+        found = self.tokenizer.encode_batch_fast([" ".join(t for _, t in part) for part in rows], add_special_tokens=False)
+        for k, (part, e) in enumerate(zip(rows, found)):
+            ids = np.array(e.ids, "<u4")
+            last = np.flatnonzero(self.ends[ids])[np.cumsum(units[64 * k : 64 * k + 64]) - 1] + 1
+            raw, start = ids.tobytes(), 0
+            for (w, _), end in zip(part, (4 * last).tolist()):
+                self.new[w] = raw[start:end]
+                start = end
+
+    @staticmethod
+    def _units(word: str) -> int:
+        """How many units the tokenizer splits a plain word into, or 0 if it isn't plain."""
+        m = PLAIN.fullmatch(word)
+        if m and m[1].isalpha() and m[1].lower().isalpha() and unicodedata.is_normalized("NFC", word):
+            return 1 + bool(m[2])
+        return 0
 
     def __call__(self, text: str) -> bytes:
         raw = text.encode()
