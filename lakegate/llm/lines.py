@@ -48,9 +48,16 @@ def _words(line: str) -> list[bytes]:
     return line.encode().lower().split()
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few hundred at a time, so that few texts are unpacked at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield batch.slice(at, 256)
+
+
 def _marks(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for no, line in enumerate((text or "").split("\n")):
@@ -67,7 +74,7 @@ def _marks(min_words: int):
 
 def _line_texts(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             out = {}
             for text in batch.column(0).to_pylist():
                 for line in (text or "").split("\n"):
@@ -142,7 +149,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     half = first.select("line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").count().filter("count > 1").select("half")
-    close = half.join(shared, "half", "left_semi").select("line").distinct()
+    # Written, so that its size is known: while it is small, texts of other lines are dropped where they are read.
+    close = written(half.join(shared, "half", "left_semi").select("line").distinct(), "close-lines")
     bodies = named.select("text").mapInArrow(_line_texts(min_words), "line binary, body binary")
     bodies = bodies.join(close, "line", "left_semi").dropDuplicates(["line"]).join(first.select("line", "place"), "line")
     bodies = written(bodies.withColumn("number", F.monotonically_increasing_id()), "line-bodies")
