@@ -124,7 +124,8 @@ def exact_copies(
     # The number tells repeated rows apart; writing it fixes it.
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "recipes")
     order = F.struct((-F.col("size")).alias("size"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = rows.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(order).alias("best"))
+    # Written, so that the join below deals both sides anew and Spark can split a large group of copies.
+    groups = written(rows.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(order).alias("best")), "copy-groups")
     return rows.join(groups, "recipe").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
