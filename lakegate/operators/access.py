@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import fits, is_local, skew_safe_lookup
+from lakegate.operators.joins import fits, is_local, lookup
 from lakegate.operators.policy import ACTIONS, MAX_ZONES
 
 # Reasons in the order they are tested; the first that applies is reported.
@@ -87,12 +87,10 @@ def signed_in_identities(identities: DataFrame) -> DataFrame:
 def flag_signed_in(df: DataFrame, identities: DataFrame, id_col: str = "identity_id", out: str = "signed_in") -> DataFrame:
     """Add ``out``: true when ``id_col`` exactly equals a signed-in identity.
 
-    The signed-in ids are broadcast when counting the filtered rows (before
-    de-duplication, so without a shuffle) proves there are at most two
-    million; otherwise the busiest callers are split off the shuffle join.
+    Spark broadcasts the signed-in ids while they are small; see ``joins.lookup``.
     """
     signed = signed_in_identities(identities).select(F.col("identity_id").alias(id_col), F.lit(True).alias("_signed_in"))
-    j = skew_safe_lookup(df, signed, id_col, bound=_signed_rows(identities))
+    j = lookup(df, signed, id_col)
     return j.withColumn(out, F.coalesce(F.col("_signed_in"), F.lit(False))).drop("_signed_in")
 
 
@@ -169,7 +167,7 @@ def guest_causes(requests: DataFrame, identities: DataFrame) -> DataFrame:
     """Why each guest request is a guest: null_identity, unknown_identity or not_signed_in."""
     base = distinct_requests(requests, "identity_id")
     raw = identities.select("identity_id", F.lit(True).alias("_known"), "authenticated")
-    j = skew_safe_lookup(base, raw.dropDuplicates(["identity_id"]), "identity_id", bound=raw)
+    j = lookup(base, raw.dropDuplicates(["identity_id"]), "identity_id")
     cause = (
         F.when(F.col("identity_id").isNull(), F.lit("null_identity"))
         .when(F.col("_known").isNull(), F.lit("unknown_identity"))

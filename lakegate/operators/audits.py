@@ -11,7 +11,7 @@ from lakegate.functions.text import casefold_nfc, is_nfc, trim_white_space
 MAX_KEY_BYTES = 1024  # keys longer than this many UTF-8 bytes are flagged too_long
 
 # Characters that need escaping in URLs or shells: space, '%', '#', '?', backslash, controls.
-SPECIAL_CHARS = r"[ %#?\\\x00-\x1F\x7F]"
+SPECIAL_CHARS = r"[ %#?\\\x00-\x1F\x7F-\x9F]"
 
 
 def key_issues(keys: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.keys import first_segment, folder_prefixes
-from lakegate.operators.joins import broadcast_if_small
 
 
 def distinct_objects(inventory: DataFrame, *columns: str) -> DataFrame:
@@ -101,7 +100,7 @@ def owner_usage(classified: DataFrame, identities: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"))
     )
     raw = identities.select(F.col("identity_id").alias("owner_id"), F.lit(True).alias("_known"))
-    known = broadcast_if_small(raw.distinct(), bound=raw)
+    known = raw.distinct()
     return per.join(known, "owner_id", "left").select(
         "owner_id", "zone", "objects", "bytes", F.coalesce("_known", F.lit(False)).alias("known")
     )

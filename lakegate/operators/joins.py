@@ -1,19 +1,12 @@
-"""Join helpers with an explicit, checked broadcast decision.
-
-A side is broadcast only after counting proves it holds at most
-``max_rows`` rows (the count stops early thanks to ``limit``). Beyond the
-bound the join falls back to a shuffle join, where adaptive execution
-splits skewed partitions of the large side (a hot caller or a hot key).
-"""
+"""Joins of large logs to lookup tables, and proven row bounds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Narrow lookup sides (a key plus a flag or two) up to this many rows are
-# broadcast; a few hundred MB at most once hashed.
-BROADCAST_ROWS = 2_000_000
+# Rows without a key are spread over this many join keys.
+NULL_PARTS = 4096
 
 
 def mark_bounded(df: DataFrame, rows: int) -> DataFrame:
@@ -36,131 +29,19 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    *,
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join a large fact table to a lookup table that is unique on ``on``.
-
-    Broadcasts ``dim`` when it is proven small, so the fact side is never
-    shuffled; otherwise uses a shuffle join.
-    """
-    limit = BROADCAST_ROWS if max_rows is None else max_rows
-    if not dim.isStreaming and fits(dim, limit):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int | None = None, *, bound: DataFrame | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
-
-    ``bound`` is a cheaper DataFrame with at least as many rows as ``dim``
-    (for example the rows before a ``distinct``); counting it avoids a shuffle.
-    """
-    return F.broadcast(dim) if proven_small(dim, max_rows, bound=bound) else dim
-
-
-def proven_small(dim: DataFrame, max_rows: int | None = None, *, bound: DataFrame | None = None) -> bool:
-    """True when ``dim`` (or its ``bound``) is proven to hold at most ``max_rows`` rows."""
-    probe = dim if bound is None else bound
-    limit = BROADCAST_ROWS if max_rows is None else max_rows
-    return not dim.isStreaming and (is_local(probe) or fits(probe, limit))
-
-
-def hot_split_join(fact: DataFrame, dim: DataFrame, on: str, *, share: float = 0.001, salt: int = 1024) -> DataFrame:
-    """Left join ``fact`` to ``dim`` (unique on ``on``) without a hot key in one task.
-
-    Keys holding at least ``share`` of ``fact`` are found with a mergeable
-    frequency summary (so there are at most about ``1 / share`` of them)
-    and their few ``dim`` rows are broadcast. In the one shuffle join that
-    remains, hot rows carry a salted key that matches nothing and spreads
-    them over ``salt`` partitions, so a caller sending a third of all
-    requests never lands in a single task. ``fact`` is read once.
-    """
-    from lakegate.operators.sketches import heavy_hitters
-
-    keys = fact.select(F.col(on).alias("key")).filter(F.col("key").isNotNull())
-    hot = heavy_hitters(keys, share, share / 10).select(F.col("key").alias(on), F.lit(True).alias("_hot"))
-    values = [c for c in dim.columns if c != on]
-    hot_dim = dim.join(F.broadcast(hot.select(on)), on, "left_semi").select(on, *[F.col(c).alias(f"_h_{c}") for c in values])
-    marked = fact.join(F.broadcast(hot), on, "left").join(F.broadcast(hot_dim), on, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    salted = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt)).cast("string")
-    marked = marked.withColumn("_jh", is_hot).withColumn("_jk", F.when(is_hot, salted).otherwise(F.col(on)))
-    cold_dim = dim.select(F.col(on).alias("_jk"), F.lit(False).alias("_jh"), *[F.col(c).alias(f"_c_{c}") for c in values])
-    j = marked.join(cold_dim, ["_jk", "_jh"], "left")
-    picked = [F.when(F.col("_jh"), F.col(f"_h_{c}")).otherwise(F.col(f"_c_{c}")).alias(c) for c in values]
-    return j.select(*fact.columns, *picked)
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    *,
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join a large fact table to a lookup table that is unique on ``on``.
-
-    Broadcasts ``dim`` when it is proven small, so the fact side is never
-    shuffled; otherwise uses a shuffle join.
-    """
-    limit = BROADCAST_ROWS if max_rows is None else max_rows
-    if not dim.isStreaming and fits(dim, limit):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int | None = None, *, bound: DataFrame | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint when it is proven to hold at most ``max_rows`` rows.
-
-    ``bound`` is a cheaper DataFrame with at least as many rows as ``dim``
-    (for example the rows before a ``distinct``); counting it avoids a shuffle.
-    """
-    return F.broadcast(dim) if proven_small(dim, max_rows, bound=bound) else dim
-
-
-def proven_small(dim: DataFrame, max_rows: int | None = None, *, bound: DataFrame | None = None) -> bool:
-    """True when ``dim`` (or its ``bound``) is proven to hold at most ``max_rows`` rows."""
-    probe = dim if bound is None else bound
-    limit = BROADCAST_ROWS if max_rows is None else max_rows
-    return not dim.isStreaming and (is_local(probe) or fits(probe, limit))
-
-
-def hot_split_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "left", *, share: float = 0.001) -> DataFrame:
-    """Join ``fact`` to ``dim`` (unique on ``on``) with the hottest keys split off.
-
-    Keys holding at least ``share`` of ``fact`` (found with a mergeable
-    frequency summary, so at most about ``1 / share`` keys) are joined
-    against a broadcast of their few ``dim`` rows; all other rows take a
-    shuffle join, where no partition can hold more than ``share`` of the
-    rows for any one key. One caller sending a third of all requests never
-    lands in a single task.
-    """
-    from lakegate.operators.sketches import heavy_hitters
-
-    keys = fact.select(F.col(on).alias("key")).filter(F.col("key").isNotNull())
-    hot = F.broadcast(heavy_hitters(keys, share, share / 10).select(F.col("key").alias(on)))
-    hot_dim = F.broadcast(dim.join(hot, on, "left_semi"))
-    hot_rows = fact.join(hot, on, "left_semi").join(hot_dim, on, how)
-    cold_rows = fact.join(hot, on, "left_anti").join(dim, on, how)
-    return hot_rows.unionByName(cold_rows)
-
-
-def skew_safe_lookup(fact: DataFrame, dim: DataFrame, on: str, *, bound: DataFrame | None = None) -> DataFrame:
-    """Left join ``fact`` to ``dim`` (unique on ``on``), whatever the sizes and skew.
+def lookup(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+    """Left join ``fact`` to ``dim`` (unique on ``on``), reading each side once.
 
-    A proven-small ``dim`` is broadcast; a streaming ``fact`` joins directly
-    (its micro-batches are small); otherwise the hottest keys are split off
-    with ``hot_split_join``.
+    There is one plan for all sizes. Spark broadcasts ``dim`` while its size is
+    below the session's threshold. Beyond that both sides are shuffled: rows of
+    ``fact`` without a key, which match nothing, get a second key made from
+    their other columns and so spread over all partitions, and adaptive
+    execution splits the partition of a busy key.
     """
-    if proven_small(dim, bound=bound):
-        return fact.join(F.broadcast(dim), on, "left")
-    if fact.isStreaming:
+    kinds = ("bigint", "int", "string", "timestamp_ntz", "timestamp", "date")
+    others = [c for c, kind in fact.dtypes if kind in kinds and c != on][:4]
+    if fact.isStreaming or not others:
         return fact.join(dim, on, "left")
-    return hot_split_join(fact, dim, on)
+    part = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(*others), F.lit(NULL_PARTS))).otherwise(F.lit(0))
+    spread = fact.withColumn("_part", part)
+    return spread.join(dim.withColumn("_part", F.lit(0).cast("bigint")), [on, "_part"], "left").drop("_part")

@@ -20,8 +20,8 @@ from lakegate.schemas import POLICY
 ACTIONS = ("read", "write", "delete")  # the three object actions a rule can grant
 AUTHENTICATED = "authenticated"  # any signed-in identity
 OWNER = "entity:identity"  # the identity named by the {entity_id} segment
-SHARED_PATTERN = r"^([^/*{}]+)/\*$"  # zone/*
-OWNER_PATTERN = r"^([^/*{}]+)/\{entity_id\}/\*$"  # zone/{entity_id}/*
+SHARED_PATTERN = r"^([^/*{}]+)/\*\z"  # zone/*
+OWNER_PATTERN = r"^([^/*{}]+)/\{entity_id\}/\*\z"  # zone/{entity_id}/*
 
 MAX_ZONES = 10_000  # a policy larger than this is not a policy table
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.operators.access import flag_signed_in
-from lakegate.operators.joins import lookup_join
+from lakegate.operators.joins import lookup
 
 OPS = ("create", "get", "update", "delete", "list")  # the five record operations
 
@@ -162,7 +162,7 @@ def duplicate_creates(records: DataFrame, calls: DataFrame) -> DataFrame:
     creates = _ops(calls, "create").select("op_id", "ts", "record_id")
     first = creates.groupBy("record_id").agg(F.min_by("op_id", _pos()).alias("first_op_id"))
     known = records.select(F.col("id").alias("record_id"), F.lit(True).alias("_exists"))
-    j = lookup_join(creates.join(first, "record_id", "left"), known, "record_id", "left")
+    j = lookup(creates.join(first, "record_id", "left"), known, "record_id")
     cause = F.when(F.col("_exists"), F.lit("existing")).when(F.col("op_id") != F.col("first_op_id"), F.lit("repeat"))
     return j.select(
         "op_id", "record_id", cause.alias("cause"), F.when(~F.coalesce("_exists", F.lit(False)), F.col("first_op_id")).alias("first_op_id")

@@ -117,8 +117,9 @@ def browse_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     locs = A.resolve_locations(I.identities(spark, tables_dir), I.table(spark, tables_dir, "browse_prefixes"))
     objs = catalog(spark, tables_dir, "size")
-    depth = F.size(F.split("prefix", "/")) - 1
-    depths = sorted(r.d for r in locs.select(depth.alias("d")).distinct().limit(64).collect())
+    # Ids in prefixes hold no '/', so a location is as deep as its template.
+    templates = I.table(spark, tables_dir, "browse_prefixes").select("template").filter("template IS NOT NULL")
+    depths = sorted({r.template.count("/") for r in templates.collect()}) or [1]
     # Each key's folders at the depths a location can have, as (prefix, child).
     segs = F.split("key", "/")
     rows = []
@@ -240,7 +241,7 @@ def apply_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = catalog(spark, tables_dir, "size", "content")
     dw = M.daily_winners(_decided_mutations(spark, tables_dir))
     path = save_snapshot(dw, fresh_path(spark, "daily-batches"), partition_by=["day"], sort_by=["day", "key"])
-    dw = spark.read.parquet(path)
+    dw = spark.read.schema(dw.schema).parquet(path)
     deltas = M.daily_states(base, dw)
     totals = base.agg(F.count(F.lit(1)).alias("n0"), F.coalesce(F.sum("size"), F.lit(0)).alias("b0")).collect()[0]
     span = I.requests(spark, tables_dir).agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))

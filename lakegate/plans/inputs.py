@@ -25,7 +25,8 @@ def _version(path: str) -> tuple | None:
         info = filesystem.get_file_info(p)
         if info.type == fs.FileType.NotFound:
             return None
-        return (path, info.size, info.mtime_ns)
+        # A store that reports no size or time for a folder gives no version: its rules are compiled each time.
+        return None if info.size is None or info.mtime_ns is None else (path, info.size, info.mtime_ns)
     except Exception:
         return None
 

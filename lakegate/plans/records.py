@@ -81,7 +81,7 @@ def records_apply(spark: SparkSession, tables_dir: str, allow: tuple[str, ...] =
 
 def record_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside malformed record calls with the first problem; valid calls pass on."""
-    calls = _calls(spark, tables_dir, "ts", "identity_id", "op", "record_id", "content")
+    calls = _calls(spark, tables_dir, "ts", "received_at", "identity_id", "op", "record_id", "content")
     checked = R.validate_calls(calls)
     out_dir = fresh_path(spark, "record-calls-checked")
     save_snapshot(checked.filter(F.col("problem").isNull()).drop("problem"), f"{out_dir}/valid")

@@ -31,7 +31,7 @@ def _decisions(spark: SparkSession, tables_dir: str) -> str:
 
 def authorize_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide the request log as a stream and return the appended decision table."""
-    return spark.read.schema(J.DECISIONS).parquet(_decisions(spark, tables_dir))
+    return J.read_decisions(spark, _decisions(spark, tables_dir))
 
 
 def apply_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _windowed(spark: SparkSession, tables_dir: str, build, width: str) -> DataFr
     # Windows the watermark has not passed yet are still open: report their
     # current counts from the decision table so the result covers the log.
     wm = J.watermark_of(q)
-    batch = build(J.with_event_time(spark.read.schema(J.DECISIONS).parquet(decisions)))
+    batch = build(J.with_event_time(J.read_decisions(spark, decisions)))
     end = F.col("window_start") + F.expr(f"INTERVAL {width}")
     open_now = batch if wm is None else batch.filter(end > F.lit(wm))
     return closed.unionByName(open_now)

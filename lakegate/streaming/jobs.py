@@ -14,9 +14,6 @@ from lakegate.operators import records as R
 from lakegate.streaming import changelog as CL
 from lakegate.streaming.sources import read_log_stream
 
-# Repeated deliveries carry the same arrival time and arrive in arrival
-# order, so a short watermark on arrival time bounds the dedup state.
-DEDUP_DELAY = "10 minutes"
 # Rows up to this late by event time are still counted in windows.
 LATENESS = "4 days"
 # Change sets are folded into one snapshot every this many micro-batches, so
@@ -44,13 +41,6 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def decided_request_stream(requests: DataFrame, identities: DataFrame, policy: DataFrame) -> DataFrame:
-    """Distinct requests (by id and arrival time) with their decision; stateless apart from dedup."""
-    arrived = requests.withColumn("_arrival", event_time("received_at"))
-    dedup = arrived.withWatermark("_arrival", DEDUP_DELAY).dropDuplicates(["request_id", "_arrival"]).drop("_arrival")
-    return A.decide(dedup, identities, policy)
-
-
 def start_authorize(
     spark: SparkSession,
     source: str,
@@ -63,13 +53,34 @@ def start_authorize(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append one decision per request to the Parquet table at ``output``."""
+    """Append one decision per request to the Parquet table at ``output``.
+
+    The table is partitioned by the day of arrival. Copies of a request share
+    their arrival time, so each batch is compared only with the stored days that
+    it touches, however late its file comes. A batch that is repeated after a
+    failure finds what it had stored and adds the rest.
+    """
     s = read_log_stream(spark, source, "access_requests", max_files_per_trigger)
-    d = decided_request_stream(s, identities, policy).select(*A.DECISION_COLUMNS)
-    w = d.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
+    stored = T.StructType([*DECISIONS.fields, T.StructField(ARRIVAL, T.DateType())])
+    spark.createDataFrame([], stored).write.mode("append").parquet(output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+        batch = batch.withColumn(ARRIVAL, day).dropDuplicates(["request_id"])
+        days = [r[0] for r in batch.select(ARRIVAL).distinct().collect()]
+        known = spark.read.schema(stored).parquet(output).filter(F.col(ARRIVAL).isin(days)).select("request_id")
+        new = A.decide(batch.join(known, "request_id", "left_anti"), identities, policy)
+        new.select(*A.DECISION_COLUMNS, ARRIVAL).write.mode("append").partitionBy(ARRIVAL).parquet(output)
+
+    w = s.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
+def read_decisions(spark: SparkSession, output: str) -> DataFrame:
+    """The decision table written by ``start_authorize``."""
+    return spark.read.schema(DECISIONS).parquet(output).select(*DECISIONS.names)
+
+
 MUTATION = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -243,6 +254,8 @@ def read_signin_state(spark: SparkSession, table: str) -> DataFrame:
     return CL.latest_per_key(CL.read_current(spark, table, SIGNIN_STATE), "identity_id")
 
 
+# The partition column of the decision table.
+ARRIVAL = "arrival_day"
 DECISIONS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -259,8 +272,8 @@ DECISIONS = T.StructType(
 
 
 def decisions_stream(spark: SparkSession, decisions: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the decision table written by ``start_authorize`` (its commit log gives the files)."""
-    reader = spark.readStream.schema(DECISIONS)
+    """Stream the decision table written by ``start_authorize``."""
+    reader = spark.readStream.schema(T.StructType([*DECISIONS.fields, T.StructField(ARRIVAL, T.DateType())]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(decisions)

@@ -12,12 +12,12 @@ SCHEMAS = {"access_requests": ACCESS_REQUESTS, "auth_events": AUTH_EVENTS, "reco
 def read_log_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``.
 
-    Files named ``<table>.parquet`` or ``<table>-<anything>.parquet`` are
-    read, oldest first, with the declared schema (no inference), so a folder
-    can hold the other tables too and new arrival files can be dropped next
-    to old ones.
+    Both files and folders of part files are read if they are named
+    ``<table>.parquet`` or ``<table>-<anything>.parquet``, oldest first, with the
+    declared schema (no inference), so a folder can hold the other tables too
+    and new arrivals can be dropped next to old ones.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")

@@ -1,46 +1,39 @@
-"""Without a broadcast of the identities, decisions split off the busiest callers and stay exact."""
-
-import datetime as dt
+"""Caller lookups stay exact and spread out when identities are too many to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakegate.operators import joins
-from lakegate.operators.access import decide
-from lakegate.operators.policy import compile_policy
+from lakegate.operators.joins import lookup
 from lakegate.plans import access as PA
 from lakegate.plans.oracle_sql import ORACLES
-from lakegate.schemas import ACCESS_RULES
 from tests.helpers import duck, rows, same, spark_rows
 
 
 @pytest.fixture()
-def no_broadcast(monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-
-
-def test_flagship_is_exact_with_the_split_join(spark, sf001, no_broadcast):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        got = PA.access_summary(spark, sf001)
-        plan = got._jdf.queryExecution().executedPlan().treeString()
-        assert "MapInPandas" in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
-        cols = got.columns
-        assert same(spark_rows(got, cols), rows(duck(sf001).sql(ORACLES["access_summary"]).df(), cols))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
-def test_a_caller_with_a_third_of_requests(spark, no_broadcast):
-    rules = [(1, "media/*", "authenticated", ["read"])]
-    policy = compile_policy(spark.createDataFrame(rules, ACCESS_RULES))
-    ids = spark.createDataFrame([("hot", True), ("warm", True), ("off", False)], "identity_id string, authenticated boolean")
-    t0 = dt.datetime(2026, 3, 1)
-    callers = ["hot"] * 400 + ["warm"] * 300 + ["off"] * 200 + [None] * 100 + ["ghost"] * 200
-    req = spark.createDataFrame(
-        [(i, t0, c, "read", f"media/k{i % 7}") for i, c in enumerate(callers)],
-        "request_id long, ts timestamp_ntz, identity_id string, action string, key string",
-    )
-    out = {r.request_id: r.allowed for r in decide(req, ids, policy).collect()}
-    assert len(out) == len(callers)
-    assert all(out[i] == (c in ("hot", "warm")) for i, c in enumerate(callers))
+def no_broadcast(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_flagship_is_exact_with_a_shuffle_join(spark, sf001, no_broadcast):
+    got = PA.access_summary(spark, sf001)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("access_requests.parquet") == 1
+    cols = got.columns
+    assert same(spark_rows(got, cols), rows(duck(sf001).sql(ORACLES["access_summary"]).df(), cols))
+
+
+def test_rows_without_a_caller_are_spread(spark, no_broadcast):
+    calls = spark.range(10_000).select("id", F.when(F.col("id") % 10 < 3, F.concat(F.lit("u"), F.col("id") % 7)).alias("who"))
+    known = spark.createDataFrame([(f"u{i}", i) for i in range(5)], "who string, n long")
+    out = lookup(calls, known, "who")
+    assert sorted(out.columns) == ["id", "n", "who"]
+    found = {r.id: r.n for r in out.collect()}
+    assert found == {i: i % 7 if i % 10 < 3 and i % 7 < 5 else None for i in range(10_000)}
+    held = [r[0] for r in out.filter("who IS NULL").groupBy(F.spark_partition_id()).agg(F.count("*")).select("count(1)").collect()]
+    assert len(held) > 1 and max(held) < 3_500

@@ -13,6 +13,7 @@ from lakegate.operators import mutations as M
 from lakegate.operators import records as R
 from lakegate.operators.policy import compile_policy
 from lakegate.plans import audits
+from lakegate.plans import streams as S
 from lakegate.sources.tables import read_table
 from lakegate.streaming import jobs as J
 from tests.helpers import same, spark_rows
@@ -200,3 +201,28 @@ def test_denial_bursts_fire_at_the_threshold(spark):
     assert [(r.identity_id, r.window_start, r.denied, list(r.reasons)) for r in got] == [
         ("burst", dt.datetime(2026, 3, 1, 0, 10), 20, ["guest", "not_granted"])
     ]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (0, 2, 3, 1), (3, 2, 1, 0)])
+def test_late_files_lose_no_request(spark, sf0001, scratch, inputs, order):
+    """One decision per request whatever the order of files, also when a batch is delivered again."""
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    parts = _split(sf0001, "access_requests", scratch, 4)
+    os.makedirs(landing)
+    for turn, i in enumerate([*order, order[0]]):
+        target = os.path.join(landing, f"access_requests-{turn}.parquet")
+        pq.write_table(pq.read_table(parts[i]), target)
+        _run(J.start_authorize(spark, landing, out, ckpt, inputs["ids"], inputs["policy"]))
+    ids = [r[0] for r in J.read_decisions(spark, out).select("request_id").collect()]
+    want = {r[0] for r in spark.read.parquet(os.path.join(sf0001, "access_requests.parquet")).select("request_id").collect()}
+    assert len(ids) == len(want) and set(ids) == want
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    """Every stream gives the same rows for a folder of part files as for one file."""
+    for name in ("access_rules", "identities", "object_inventory", "records", "access_requests", "record_requests", "auth_events"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (S.authorize_request_stream, S.apply_request_stream, S.records_apply_stream, S.signin_state_stream, S.request_window_counts, S.denial_burst_alerts):
+        one, many = job(spark, sf0001), job(spark, scratch)
+        cols = [c for c in one.columns if c not in ("last_op_id",)]
+        assert same(spark_rows(one, cols), spark_rows(many, cols)), job.__name__
