@@ -124,7 +124,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, bytes, list
     z = (F.col("a") / max(a, 1) - F.col("b") / max(b, 1)) / F.sqrt(both * (1 - both) * (1 / max(a, 1) + 1 / max(b, 1)) + 1e-9)
     counts = counts.filter("a >= 4 OR b >= 4").withColumn("z", z)
     toxic = counts.filter(f"a >= 4 AND z > {CLEAR}").orderBy(F.desc("z"), "segment").limit(TOXIC_SEGMENTS).toPandas()
-    ordinary = counts.orderBy(F.desc("b"), "segment").limit(ORDINARY_SEGMENTS).toPandas()
+    ordinary = counts.filter("b >= 4").orderBy(F.desc("b"), "segment").limit(ORDINARY_SEGMENTS).toPandas()
     toxic, ordinary = dictionaries(toxic, ordinary)
 
     def measured(batches):
