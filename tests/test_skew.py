@@ -35,5 +35,5 @@ def test_rows_without_a_caller_are_spread(spark, no_broadcast):
     assert sorted(out.columns) == ["id", "n", "who"]
     found = {r.id: r.n for r in out.collect()}
     assert found == {i: i % 7 if i % 10 < 3 and i % 7 < 5 else None for i in range(10_000)}
-    held = [r[0] for r in out.filter("who IS NULL").groupBy(F.spark_partition_id()).agg(F.count("*")).select("count(1)").collect()]
-    assert len(held) > 1 and max(held) < 3_500
+    held = out.withColumn("at", F.spark_partition_id()).groupBy("at").agg(F.count_if(F.col("who").isNull()).alias("n"))
+    assert max(r.n for r in held.collect()) < 3_500
