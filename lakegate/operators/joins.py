@@ -44,4 +44,6 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
         return fact.join(dim, on, "left")
     part = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(*others), F.lit(NULL_PARTS))).otherwise(F.lit(0))
     spread = fact.withColumn("_part", part)
-    return spread.join(dim.withColumn("_part", F.lit(0).cast("bigint")), [on, "_part"], "left").drop("_part")
+    # Zero for every key, but not a constant: Spark would leave a constant out of the join keys.
+    zero = F.pmod(F.xxhash64(on), F.lit(1))
+    return spread.join(dim.withColumn("_part", zero), [on, "_part"], "left").drop("_part")
