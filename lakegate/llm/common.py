@@ -9,8 +9,17 @@ from lakegate.session import fresh_path
 from lakegate.sources.tables import table_path
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few megabytes at a time, so that their memory stays small.
+
+    Sets the session's Arrow batch size; jobs over texts call it first.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table, or only the named columns of it."""
+    small_batches(spark)
     df = spark.read.parquet(table_path(tables_dir, "documents"))
     return df.select(*columns) if columns else df
 
