@@ -189,6 +189,34 @@ def effective_permissions(pairs: DataFrame, identities: DataFrame, policy: DataF
     return df.select("identity_id", "key", actions.alias("actions"))
 
 
+def grant_usage(decided: DataFrame, rules: DataFrame) -> DataFrame:
+    """How often each declared grant was used: one row per rule and action, used or not.
+
+    ``decided`` holds decided requests; repeated deliveries count once. A
+    request uses every grant that would allow it. ``needed`` counts the requests
+    that no other rule would allow; a grant without any can be withdrawn.
+    """
+    zone = F.substring_index("path_pattern", "/", 1).alias("zone")
+    grants = rules.select("rule_id", "principal", zone, F.explode(F.array_distinct("actions")).alias("action"))
+    everyone = F.col("principal") == "authenticated"
+    per_zone = grants.groupBy("zone", "action").agg(
+        F.array_sort(F.collect_set(F.when(everyone, F.col("rule_id")))).alias("_shared"),
+        F.array_sort(F.collect_set(F.when(~everyone, F.col("rule_id")))).alias("_own"),
+    )
+    by_owner = F.col("identity_id") == F.col("owner_id")
+    rule_ids = F.when(by_owner, F.concat("_shared", "_own")).otherwise(F.col("_shared"))
+    used = decided.filter("signed_in").join(per_zone, ["zone", "action"])
+    used = used.select("request_id", "ts", "identity_id", "action", rule_ids.alias("_rules")).distinct()
+    used = used.select("*", F.explode("_rules").alias("rule_id")).groupBy("rule_id", "action").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.size("_rules") == 1).alias("needed"),
+        F.countDistinct("identity_id").alias("callers"),
+        F.max("ts").alias("last_ts"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "needed", "callers")]
+    return grants.select("rule_id", "action").join(used, ["rule_id", "action"], "left").select("rule_id", "action", *counts, "last_ts")
+
+
 def visible_objects(
     objects: DataFrame, identities: DataFrame, identity_id: str, policy: DataFrame, action: str = "read"
 ) -> DataFrame:

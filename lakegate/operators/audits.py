@@ -103,3 +103,32 @@ def request_problems(requests: DataFrame) -> DataFrame:
         .when((action == "write") & F.col("content").isNull(), F.lit("missing_body"))
     )
     return base.withColumn("problem", problem).drop("_na", "_nfc")
+
+
+def verify_bodies(objects: DataFrame, digests: DataFrame) -> DataFrame:
+    """Compare stored bodies with the SHA-256 digests that their uploaders noted.
+
+    One row per key of either table. ``status`` is ``not_listed``, ``no_digest``,
+    ``no_body``, ``ok`` (the latest digest fits), ``stale`` (only an earlier one
+    fits) or ``corrupt``; ``matched_digest_id`` is the latest digest that fits.
+    Bodies are hashed where they are read, so none is shuffled, and repeated
+    rows change nothing.
+    """
+    bodies = objects.select("key", F.sha2("content", 256).alias("_body"), F.lit(True).alias("_listed"))
+    at = F.struct("recorded_at", "digest_id")
+    noted = digests.groupBy("key", F.lower("sha256").alias("_sha")).agg(F.max(at).alias("_at"))
+    per_key = bodies.join(noted, "key", "full_outer").groupBy("key").agg(
+        F.max("_listed").alias("listed"),
+        F.max("_body").alias("body"),
+        F.max("_at").alias("latest"),
+        F.max(F.when(F.col("_sha") == F.col("_body"), F.col("_at"))).alias("fits"),
+    )
+    status = (
+        F.when(F.col("listed").isNull(), "not_listed")
+        .when(F.col("latest").isNull(), "no_digest")
+        .when(F.col("body").isNull(), "no_body")
+        .when(F.col("fits") == F.col("latest"), "ok")
+        .when(F.col("fits").isNotNull(), "stale")
+        .otherwise("corrupt")
+    )
+    return per_key.select("key", status.alias("status"), F.col("fits.digest_id").alias("matched_digest_id"))

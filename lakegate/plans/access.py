@@ -230,3 +230,8 @@ def owner_exposure_daily(spark: SparkSession, tables_dir: str, zone: str = "prot
     )
     d = one_per_request(d, "owner_id", F.to_date("ts").alias("day"), "identity_id")
     return d.groupBy("owner_id", "day").agg(F.count(F.lit(1)).alias("reads"), F.countDistinct("identity_id").alias("readers"))
+
+
+def grant_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access review of the policy: how often each declared grant was used and needed."""
+    return A.grant_usage(decisions(spark, tables_dir, "ts"), I.table(spark, tables_dir, "access_rules"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.operators import access as A
 from lakegate.operators import catalog as C
 from lakegate.operators import mutations as M
+from lakegate.operators.audits import verify_bodies
 from lakegate.plans import inputs as I
 from lakegate.plans.access import decided, decisions
 from lakegate.schemas import CATALOG
@@ -230,6 +231,13 @@ def cold_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objs.join(read_keys, "key", "left_anti").select("key", "size", "last_modified")
 
 
+def _day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winning write or delete per key and day, kept as one folder per day."""
+    changes = M.daily_winners(_decided_mutations(spark, tables_dir))
+    path = save_snapshot(changes, fresh_path(spark, "daily-batches"), partition_by=["day"], sort_by=["day", "key"])
+    return spark.read.schema(changes.schema).parquet(path)
+
+
 def apply_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the log one day at a time and report objects and bytes after each day.
 
@@ -239,10 +247,7 @@ def apply_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     day's full catalog has to be rewritten to report it.
     """
     base = catalog(spark, tables_dir, "size", "content")
-    dw = M.daily_winners(_decided_mutations(spark, tables_dir))
-    path = save_snapshot(dw, fresh_path(spark, "daily-batches"), partition_by=["day"], sort_by=["day", "key"])
-    dw = spark.read.schema(dw.schema).parquet(path)
-    deltas = M.daily_states(base, dw)
+    deltas = M.daily_states(base, _day_changes(spark, tables_dir))
     totals = base.agg(F.count(F.lit(1)).alias("n0"), F.coalesce(F.sum("size"), F.lit(0)).alias("b0")).collect()[0]
     span = I.requests(spark, tables_dir).agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
@@ -255,10 +260,25 @@ def apply_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def catalog_after_day(spark: SparkSession, tables_dir: str, day: dt.date) -> DataFrame:
-    """The catalog at the end of ``day`` when the log is applied day by day."""
-    base = catalog(spark, tables_dir, "size", "content")
-    return M.catalog_at(base, M.daily_winners(_decided_mutations(spark, tables_dir)), day)
+def catalog_after_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """The catalog at the end of ``day``, from the base snapshot and the kept change sets up to that day."""
+    return M.catalog_at(catalog(spark, tables_dir, "size", "content"), _day_changes(spark, tables_dir), day)
+
+
+def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies stored under several keys after the log is applied, and the bytes that keeping one would free.
+
+    Bodies are compared by length and SHA-256; NULL and empty ones are left out.
+    """
+    now = M.apply_requests(catalog(spark, tables_dir, "size", "content"), _decided_mutations(spark, tables_dir))
+    bodies = now.select("key", F.octet_length("content").cast("bigint").alias("size"), F.sha2("content", 256).alias("_sha"))
+    same = bodies.filter("size > 0").groupBy("_sha", "size").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("copies"))
+    return same.filter("copies > 1").select("first_key", "copies", "size", (F.col("size") * (F.col("copies") - 1)).alias("reclaimable_bytes"))
+
+
+def verify_object_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find stale and corrupt bodies by the digests that uploaders noted."""
+    return verify_bodies(I.inventory(spark, tables_dir), I.table(spark, tables_dir, "body_digests"))
 
 
 def identity_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -642,6 +642,59 @@ ORACLES = {
 }
 ORACLES = {k: v for k, v in ORACLES.items() if v}
 
+CATALOG_AFTER_DAY = "WITH " + DECIDED_CTE + """,
+base AS (SELECT DISTINCT key, size, content FROM object_inventory),
+won AS (
+  SELECT key, action = 'write' AS wrote, request_id, content FROM decided
+  WHERE allowed AND action IN ('write', 'delete') AND ts < TIMESTAMP '2026-03-16'
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, request_id DESC) = 1)
+SELECT coalesce(b.key, w.key) AS key,
+       CASE WHEN w.wrote THEN coalesce(octet_length(w.content), 0) ELSE b.size END AS size,
+       CASE WHEN w.wrote THEN w.content ELSE b.content END AS content, w.request_id
+FROM base b FULL JOIN won w ON b.key = w.key WHERE coalesce(w.wrote, true)
+"""
+
+DUPLICATE_OBJECTS = f"""
+SELECT min(key) AS first_key, count(*) AS copies, octet_length(content) AS size,
+       octet_length(content) * (count(*) - 1) AS reclaimable_bytes
+FROM ({APPLY_REQUEST_BATCH}) WHERE octet_length(content) > 0 GROUP BY content HAVING count(*) > 1
+"""
+
+VERIFY_OBJECT_BODIES = """
+WITH d AS (SELECT DISTINCT * FROM body_digests),
+o AS (SELECT DISTINCT key, content FROM object_inventory),
+m AS (
+  SELECT coalesce(o.key, d.key) AS key, o.key IS NOT NULL AS listed, content, digest_id, lower(sha256) = sha256(content) AS fits,
+         row_number() OVER (PARTITION BY coalesce(o.key, d.key) ORDER BY recorded_at DESC, digest_id DESC) AS n
+  FROM o FULL JOIN d ON o.key = d.key)
+SELECT key,
+       CASE WHEN NOT bool_or(listed) THEN 'not_listed' WHEN count(digest_id) = 0 THEN 'no_digest'
+            WHEN count(content) = 0 THEN 'no_body' WHEN bool_or(fits AND n = 1) THEN 'ok'
+            WHEN bool_or(fits) THEN 'stale' ELSE 'corrupt' END AS status,
+       arg_min(digest_id, n) FILTER (WHERE fits) AS matched_digest_id
+FROM m GROUP BY key
+"""
+
+GRANT_USAGE = "WITH " + DECIDED_CTE + """,
+g AS (SELECT DISTINCT rule_id, zone, principal, unnest(actions) AS action FROM rules),
+hits AS (
+  SELECT g.rule_id, g.action, d.request_id, d.identity_id, d.ts
+  FROM decided d JOIN g ON d.zone = g.zone AND d.action = g.action
+  WHERE d.signed_in AND (g.principal = 'authenticated' OR d.identity_id = d.owner_id)),
+n AS (SELECT request_id, count(DISTINCT rule_id) AS rules FROM hits GROUP BY 1)
+SELECT g.rule_id, g.action, count(h.request_id) AS requests, count(*) FILTER (WHERE n.rules = 1) AS needed,
+       count(DISTINCT h.identity_id) AS callers, max(h.ts) AS last_ts
+FROM g LEFT JOIN hits h ON g.rule_id = h.rule_id AND g.action = h.action LEFT JOIN n ON h.request_id = n.request_id
+GROUP BY 1, 2
+"""
+
+ORACLES |= {
+    "catalog_after_day": CATALOG_AFTER_DAY,
+    "duplicate_objects": DUPLICATE_OBJECTS,
+    "verify_object_bodies": VERIFY_OBJECT_BODIES,
+    "grant_usage": GRANT_USAGE,
+}
+
 # Streaming jobs end in the same state as their batch counterparts.
 WINDOW_COUNTS = "WITH " + DECIDED_CTE + """
 SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, zone, allowed, count(*) AS requests FROM decided GROUP BY ALL

@@ -34,6 +34,7 @@ RECORDS = _struct(("id", S), ("content", S), ("created_at", TS), ("updated_at",
 RECORD_REQUESTS = _struct(
     ("op_id", L), ("ts", TS), ("received_at", TS), ("identity_id", S), ("op", S), ("record_id", S), ("content", S)
 )
+BODY_DIGESTS = _struct(("digest_id", L), ("key", S), ("sha256", S), ("recorded_at", TS))
 
 TABLES = {
     "access_rules": ACCESS_RULES,
@@ -44,6 +45,7 @@ TABLES = {
     "access_requests": ACCESS_REQUESTS,
     "records": RECORDS,
     "record_requests": RECORD_REQUESTS,
+    "body_digests": BODY_DIGESTS,
 }
 
 # One row per zone, produced by compile_policy.

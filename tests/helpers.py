@@ -22,6 +22,7 @@ TABLES = (
     "access_requests",
     "records",
     "record_requests",
+    "body_digests",
 )
 
 JOB_MODULES = (access, catalog, records, audits)
