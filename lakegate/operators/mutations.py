@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegate.operators.joins import lookup
+
 
 def _order() -> F.Column:
     """Mutation order: event time, then request id."""
@@ -99,12 +101,12 @@ def read_objects(catalog: DataFrame, decided_reads: DataFrame) -> DataFrame:
     """Answer read requests with ``ok``, ``denied`` or ``not_found`` and the body.
 
     Denied rows are joined on a NULL key, so they never match and reveal
-    nothing about whether the key exists. The join runs on ``key``;
-    adaptive execution splits the partition of a very hot object.
+    nothing about whether the key exists; ``lookup`` spreads them over all
+    partitions. Adaptive execution splits the partition of a very hot object.
     """
-    c = catalog.select(F.col("key").alias("_k"), F.col("size").alias("_size"), F.col("content").alias("_content"), F.lit(True).alias("_found"))
+    c = catalog.select(F.col("key").alias("_probe"), F.col("size").alias("_size"), F.col("content").alias("_content"), F.lit(True).alias("_found"))
     probe = decided_reads.withColumn("_probe", F.when(F.col("allowed"), F.col("key")))
-    j = probe.join(c, probe["_probe"] == c["_k"], "left")
+    j = lookup(probe, c, "_probe")
     status = F.when(~F.col("allowed"), F.lit("denied")).when(F.col("_found").isNull(), F.lit("not_found")).otherwise(F.lit("ok"))
     return j.select(
         "request_id",

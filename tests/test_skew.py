@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.joins import lookup
 from lakegate.plans import access as PA
+from lakegate.plans import catalog
 from lakegate.plans.oracle_sql import ORACLES
 from tests.helpers import duck, rows, same, spark_rows
 
@@ -37,3 +38,9 @@ def test_rows_without_a_caller_are_spread(spark, no_broadcast):
     assert found == {i: i % 7 if i % 10 < 3 and i % 7 < 5 else None for i in range(10_000)}
     held = out.withColumn("at", F.spark_partition_id()).groupBy("at").agg(F.count_if(F.col("who").isNull()).alias("n"))
     assert max(r.n for r in held.collect()) < 3_500
+
+
+def test_reads_are_exact_with_a_shuffle_join(spark, sf001, no_broadcast):
+    got = catalog.read_objects(spark, sf001)
+    cols = got.columns
+    assert same(spark_rows(got, cols), rows(duck(sf001).sql(ORACLES["read_objects"]).df(), cols))
