@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ ROUND_ITEMS = 1 << 13
 # Words whose ids are remembered, in each of two generations.
 REMEMBERED = 450_000
 # Letters with or without punctuation after them: one or two units of the tokenizer.
-PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?|)]*)")
+PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-^{-~]*)")
+# Merging by rank takes quadratic time, so longer words go through the tokenizer.
+LONGEST_PLAIN = 200
+WORD_END = "</w>"
 WITH_IDS = T.StructField("ids", T.BinaryType())
 PIECES = T.StructType(
     [
@@ -39,54 +43,76 @@ PIECES = T.StructType(
 )
 
 
+def _piece_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The pieces of a byte-level vocabulary as bytes, with a space for the mark of a word's end."""
+    # Printable bytes stand for themselves, the others in order for the characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    out = {}
+    for piece, i in vocabulary.items():
+        body = piece.removesuffix(WORD_END) or piece
+        out[bytes(of[c] for c in body) + b" " * (body != piece)] = i
+    return out
+
+
 class WordEncoder:
     """Ids of a text as little-endian unsigned 32-bit integers, one word at a time.
 
-    For tokenizers that never join characters across white space and ignore
-    case. Most words repeat, so their ids are remembered: the newest words and
-    those used since the last change of generation, a bounded number.
+    For byte-level tokenizers with marked word ends that never join characters
+    across white space and ignore case. Most words repeat, so their ids are
+    remembered: the newest words and those used since the last change of
+    generation, a bounded number. New words of letters with or without
+    punctuation are merged together by rank; others go through the tokenizer.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.new, self.old = Tokenizer.from_str(tokenizer), {}, {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        ranks = _piece_bytes(self.tokenizer.get_vocab(with_added_tokens=False))
+        self.plain = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for piece, i in ranks.items() if len(piece) > 1 and piece.endswith(b" ")]] = True
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.new) > REMEMBERED:
             self.new, self.old = {}, self.new
-        plain, units, other = [], [], []
+        plain, texts, units, other = [], [], [], []
         for w in dict.fromkeys(words):
             if w in self.old:
                 self.new[w] = self.old[w]
             elif w not in self.new:
-                text = w.decode()
-                n = self._units(text)
-                (plain if n else other).append((w, text))
-                units += [n] * (n > 0)
-        found = self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)
-        for (w, _), e in zip(other, found):
-            self.new[w] = np.array(e.ids, "<u4").tobytes()
-        # Plain words are encoded in rows of many, which is faster, and parted again at the ends of their units.
-        rows = [plain[at : at + 64] for at in range(0, len(plain), 64)]
-        found = self.tokenizer.encode_batch_fast([" ".join(t for _, t in part) for part in rows], add_special_tokens=False)
-        for k, (part, e) in enumerate(zip(rows, found)):
-            ids = np.array(e.ids, "<u4")
-            last = np.flatnonzero(self.ends[ids])[np.cumsum(units[64 * k : 64 * k + 64]) - 1] + 1
+                found = self._units(w)
+                if found:
+                    plain.append(w)
+                    texts += found
+                    units.append(len(found))
+                else:
+                    other.append(w)
+        if other:
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+            for w, e in zip(other, coded):
+                self.new[w] = np.array(e.ids, "<u4").tobytes()
+        if plain:
+            ids = self.plain.encode_to_numpy(" ".join(texts) + " ").astype("<u4", copy=False)
+            last = np.flatnonzero(self.ends[ids])[np.cumsum(units) - 1] + 1
             raw, start = ids.tobytes(), 0
-            for (w, _), end in zip(part, (4 * last).tolist()):
+            for w, end in zip(plain, (4 * last).tolist()):
                 self.new[w] = raw[start:end]
                 start = end
 
     @staticmethod
-    def _units(word: str) -> int:
-        """How many units the tokenizer splits a plain word into, or 0 if it isn't plain."""
-        m = PLAIN.fullmatch(word)
-        if m and m[1].isalpha() and m[1].lower().isalpha() and unicodedata.is_normalized("NFC", word):
-            return 1 + bool(m[2])
-        return 0
+    def _units(word: bytes) -> list[str]:
+        """The one or two units that the tokenizer splits a plain word into; none if it isn't plain."""
+        if len(word) > LONGEST_PLAIN:
+            return []
+        text = word.decode()
+        if word.isalpha() and word.islower():
+            return [text]
+        m = PLAIN.fullmatch(text)
+        if m and m[1].isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            return [u for u in m.groups() if u]
+        return []
 
     def __call__(self, text: str) -> bytes:
         raw = text.encode()
