@@ -217,6 +217,21 @@ def grant_usage(decided: DataFrame, rules: DataFrame) -> DataFrame:
     return grants.select("rule_id", "action").join(used, ["rule_id", "action"], "left").select("rule_id", "action", *counts, "last_ts")
 
 
+def reachable(policy: DataFrame, identity_id: str | None, action: str) -> Column:
+    """Keys in the folders that the policy opens to a signed-in identity, as prefixes that reach the scan.
+
+    Some of these keys may still be denied; no other key can be allowed.
+    """
+    shared, own = F.array_contains("authenticated_actions", action), F.array_contains("owner_actions", action)
+    found = F.lit(False)
+    for zone, everyone in policy.filter(shared | (F.col("owner_scoped") & own)).select("zone", shared).collect():
+        if everyone:
+            found = found | F.col("key").startswith(f"{zone}/")
+        elif identity_id:
+            found = found | F.col("key").startswith(f"{zone}/{identity_id}/")
+    return found
+
+
 def visible_objects(
     objects: DataFrame, identities: DataFrame, identity_id: str, policy: DataFrame, action: str = "read"
 ) -> DataFrame:

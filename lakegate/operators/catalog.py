@@ -60,6 +60,9 @@ def list_folder_page(objects: DataFrame, prefix: str, page_size: int = 1000, aft
     (``TakeOrderedAndProject``): every task keeps its first ``page_size``
     rows, so no task or driver ever holds the whole listing.
     """
+    if after is not None:
+        # Keys before the token belong to earlier pages; the scan skips them.
+        objects = objects.filter(F.col("key") >= prefix + after[0])
     listing = list_folder(objects, prefix)
     if after is not None:
         name, kind = after

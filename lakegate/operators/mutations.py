@@ -22,17 +22,33 @@ def _order() -> F.Column:
     return F.struct("ts", "request_id")
 
 
+def _winner(decided: DataFrame) -> F.Column:
+    """What is kept of a winning request; the body only if ``decided`` carries it."""
+    return F.struct("action", "request_id", "ts", *[c for c in decided.columns if c == "content"])
+
+
+def with_bodies(winners: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``content`` from the request log to winners that were found without it.
+
+    Bodies then take no part in decisions or in the search for winners. The
+    join is on key and request id, so the writes of a busy key are spread over
+    all partitions. Repeated deliveries of a winner give one row; deletes get
+    a NULL body.
+    """
+    on = ["key", "request_id"]
+    bodies = requests.filter(F.col("action") == "write").select(*on, "content")
+    return winners.join(bodies, on, "left").dropDuplicates(on).select(*winners.columns, "content")
+
+
 def mutation_winners(decided: DataFrame, actions: tuple[str, ...] = ("write", "delete")) -> DataFrame:
     """Per key, the winning allowed mutation among ``actions``.
 
     ``decided`` holds decided requests with ``request_id, ts, action, key,
-    content, allowed``. Output: ``key, action, request_id, ts, content``.
+    allowed`` and optionally ``content``. Output: ``key, action, request_id,
+    ts``, and ``content`` if it was given.
     """
     muts = decided.filter(F.col("allowed") & F.col("action").isin(*actions) & F.col("key").isNotNull())
-    w = muts.groupBy("key").agg(
-        F.max_by(F.struct("action", "request_id", "ts", "content"), _order()).alias("w")
-    )
-    return w.select("key", "w.action", "w.request_id", "w.ts", "w.content")
+    return muts.groupBy("key").agg(F.max_by(_winner(decided), _order()).alias("w")).select("key", "w.*")
 
 
 def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
@@ -131,13 +147,21 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select("key", change.alias("change"), "size_before", "size_after").filter(F.col("change").isNotNull())
 
 
+def winner_changes(catalog: DataFrame, winners: DataFrame) -> DataFrame:
+    """What ``snapshot_diff`` finds between ``catalog`` and the same with ``winners`` applied.
+
+    Only keys with a winner can change, so no other object is compared and the
+    next catalog need not be built.
+    """
+    before = catalog.join(winners.select("key"), "key", "left_semi")
+    return snapshot_diff(before, apply_winners(before, winners))
+
+
 def daily_winners(decided: DataFrame) -> DataFrame:
     """Per (day, key), the winning allowed write or delete of that calendar day."""
     muts = decided.filter(F.col("allowed") & F.col("action").isin("write", "delete") & F.col("key").isNotNull())
-    w = muts.groupBy(F.to_date("ts").alias("day"), "key").agg(
-        F.max_by(F.struct("action", "request_id", "ts", "content"), _order()).alias("w")
-    )
-    return w.select("day", "key", "w.action", "w.request_id", "w.ts", "w.content")
+    days = muts.groupBy(F.to_date("ts").alias("day"), "key")
+    return days.agg(F.max_by(_winner(decided), _order()).alias("w")).select("day", "key", "w.*")
 
 
 def catalog_at(catalog: DataFrame, day_winners: DataFrame, day) -> DataFrame:

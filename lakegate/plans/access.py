@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.keys import first_segment
@@ -41,9 +41,12 @@ def decided(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return A.decide(base, I.identities(spark, tables_dir), I.policy(spark, tables_dir))
 
 
-def decisions(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+def decisions(spark: SparkSession, tables_dir: str, *extra: str | Column) -> DataFrame:
     """Every delivered request with its decision, repeated deliveries included.
 
+    ``extra`` names further columns of the log or computes them from it, so
+    that a report needing only a body's length leaves the body where it is read.
+
     The decision joins are broadcasts, so deciding first costs no shuffle;
     reports then project the few columns they aggregate and de-duplicate
     that narrow projection with ``one_per_request``, instead of shuffling
@@ -114,8 +117,9 @@ def visible_objects(spark: SparkSession, tables_dir: str, identity_id: str | Non
     """Stored objects one identity may act on; default caller is the busiest one."""
     if identity_id is None:
         identity_id = busiest_identity(I.requests(spark, tables_dir))
-    objects = I.inventory(spark, tables_dir).select("key", "size").dropDuplicates(["key"])
-    v = A.visible_objects(objects, I.identities(spark, tables_dir), identity_id, I.policy(spark, tables_dir), action)
+    policy = I.policy(spark, tables_dir)
+    objects = I.inventory(spark, tables_dir).select("key", "size").filter(A.reachable(policy, identity_id, action))
+    v = A.visible_objects(objects.dropDuplicates(["key"]), I.identities(spark, tables_dir), identity_id, policy, action)
     return v.select("key", "zone", "size")
 
 
@@ -172,8 +176,8 @@ def hot_objects_topk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, allowed requests, callers and bytes written per day and action."""
-    d = decisions(spark, tables_dir, "ts", "content")
-    written = F.when(F.col("allowed") & (F.col("action") == "write"), F.octet_length("content")).alias("_written")
+    d = decisions(spark, tables_dir, "ts", F.octet_length("content").alias("_bytes"))
+    written = F.when(F.col("allowed") & (F.col("action") == "write"), F.col("_bytes")).alias("_written")
     d = one_per_request(d, F.to_date("ts").alias("day"), "action", "allowed", "identity_id", written)
     return d.groupBy("day", "action").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -185,8 +189,8 @@ def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_volume_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed writes, bytes and denied write attempts per caller."""
-    d = decisions(spark, tables_dir, "content").filter((F.col("action") == "write") & F.col("identity_id").isNotNull())
-    d = one_per_request(d, "identity_id", "allowed", "key", F.coalesce(F.octet_length("content"), F.lit(0)).alias("_n"))
+    d = decisions(spark, tables_dir, F.octet_length("content").alias("_bytes")).filter((F.col("action") == "write") & F.col("identity_id").isNotNull())
+    d = one_per_request(d, "identity_id", "allowed", "key", F.coalesce("_bytes", F.lit(0)).alias("_n"))
     ok = F.col("allowed")
     return d.groupBy("identity_id").agg(
         F.count_if(ok).alias("writes"),

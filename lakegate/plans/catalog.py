@@ -162,10 +162,15 @@ def _decided_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Repeated deliveries are identical, so they win or lose together and the
     per-key winner is the same with or without them; skipping the
-    de-duplication saves a full shuffle of the request bodies.
+    de-duplication saves a full shuffle of the log. Bodies stay behind.
     """
-    req = I.requests(spark, tables_dir).select("request_id", "ts", "identity_id", "action", "key", "content")
-    return A.decide(req, I.identities(spark, tables_dir), I.policy(spark, tables_dir))
+    return decisions(spark, tables_dir, "ts")
+
+
+def _winners(spark: SparkSession, tables_dir: str, *actions: str) -> DataFrame:
+    """The winning write or delete of each key, with bodies fetched for winners only."""
+    found = M.mutation_winners(_decided_mutations(spark, tables_dir), actions or ("write", "delete"))
+    return M.with_bodies(found, I.requests(spark, tables_dir))
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -175,7 +180,7 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def put_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the allowed writes into the catalog and publish the new snapshot."""
-    out = M.put_objects(catalog(spark, tables_dir, "size", "content"), _decided_mutations(spark, tables_dir))
+    out = M.apply_winners(catalog(spark, tables_dir, "size", "content"), _winners(spark, tables_dir, "write"))
     return _publish(spark, out, "put")
 
 
@@ -187,7 +192,7 @@ def delete_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply allowed writes and deletes together and publish the next snapshot."""
-    out = M.apply_requests(catalog(spark, tables_dir, "size", "content"), _decided_mutations(spark, tables_dir))
+    out = M.apply_winners(catalog(spark, tables_dir, "size", "content"), _winners(spark, tables_dir))
     return _publish(spark, out, "applied")
 
 
@@ -199,9 +204,9 @@ def write_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys added, removed or changed by applying the request log."""
-    before = catalog(spark, tables_dir, "size", "content")
-    after = apply_request_batch(spark, tables_dir)
-    return M.snapshot_diff(before, after)
+    winners = _winners(spark, tables_dir)
+    path = save_snapshot(winners, fresh_path(spark, "winners"), sort_by=["key"])
+    return M.winner_changes(catalog(spark, tables_dir, "size", "content"), spark.read.schema(winners.schema).parquet(path))
 
 
 def read_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +238,7 @@ def cold_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winning write or delete per key and day, kept as one folder per day."""
-    changes = M.daily_winners(_decided_mutations(spark, tables_dir))
+    changes = M.with_bodies(M.daily_winners(_decided_mutations(spark, tables_dir)), I.requests(spark, tables_dir))
     path = save_snapshot(changes, fresh_path(spark, "daily-batches"), partition_by=["day"], sort_by=["day", "key"])
     return spark.read.schema(changes.schema).parquet(path)
 
@@ -270,7 +275,7 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Bodies are compared by length and SHA-256; NULL and empty ones are left out.
     """
-    now = M.apply_requests(catalog(spark, tables_dir, "size", "content"), _decided_mutations(spark, tables_dir))
+    now = M.apply_winners(catalog(spark, tables_dir, "size", "content"), _winners(spark, tables_dir))
     bodies = now.select("key", F.octet_length("content").cast("bigint").alias("size"), F.sha2("content", 256).alias("_sha"))
     same = bodies.filter("size > 0").groupBy("_sha", "size").agg(F.min("key").alias("first_key"), F.count(F.lit(1)).alias("copies"))
     return same.filter("copies > 1").select("first_key", "copies", "size", (F.col("size") * (F.col("copies") - 1)).alias("reclaimable_bytes"))

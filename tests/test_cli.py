@@ -7,7 +7,7 @@ def test_lists_every_job(capsys):
     main(["--list"])
     out = capsys.readouterr().out
     assert "access_summary" in out and "records_apply" in out
-    assert "decided" not in jobs() and "catalog_after_day" not in jobs()
+    assert "decided" not in jobs() and "catalog_after_day" in jobs()
 
 
 def test_writes_a_result(spark, sf0001, scratch):

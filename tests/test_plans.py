@@ -1,9 +1,8 @@
 """Physical plans: pushed filters, pruned columns, broadcast policy joins, no Python in decisions."""
 
-from lakegate.operators import catalog as C
+from lakegate.operators import mutations as M
 from lakegate.plans import access as PA
 from lakegate.plans import catalog as PC
-from lakegate.plans import inputs as I
 
 
 def plan(df) -> str:
@@ -33,14 +32,30 @@ def test_listing_pushes_prefix_and_prunes_bodies(spark, sf001):
             assert "content" not in line
 
 
-def test_put_objects_shuffles_only_on_key(spark, sf001):
-    inv = C.distinct_objects(I.inventory(spark, sf001), "size", "content")
-    from lakegate.operators import mutations as M
+def scans(df, table):
+    return [line for line in plan(df).splitlines() if table in line]
 
-    out = M.put_objects(inv, PA.decided(spark, sf001, "ts", "content"))
-    text = out._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
-    assert "CartesianProduct" not in text
+
+def test_winners_are_found_without_bodies(spark, sf001):
+    for winners in (M.mutation_winners, M.daily_winners):
+        df = winners(PC._decided_mutations(spark, sf001))
+        assert "content" not in df.columns and "content" not in plan(df)
+
+
+def test_volume_reports_carry_only_lengths(spark, sf001):
+    for report in (PA.daily_request_volume, PA.write_volume_by_identity):
+        moved = [line for line in plan(report(spark, sf001)).splitlines() if "Exchange" in line or "Join" in line]
+        assert moved and not any("content" in line for line in moved)
+
+
+def test_visible_objects_reads_only_folders_that_are_open(spark, sf001):
+    found = scans(PA.visible_objects(spark, sf001, identity_id="someone"), "object_inventory")
+    assert any("StringStartsWith" in line for line in found)
+
+
+def test_next_page_starts_at_its_token(spark, sf001):
+    df = PC.list_folder_paged(spark, sf001, "media-readonly/", 10, ("m", "file"))
+    assert any("GreaterThanOrEqual(key,media-readonly/m)" in line for line in scans(df, "object_inventory"))
 
 
 def test_visible_objects_has_no_cross_join(spark, sf001):
