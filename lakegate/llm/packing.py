@@ -24,7 +24,7 @@ from lakegate.llm.common import read_documents
 ROUND_TOKENS = 1 << 22
 ROUND_ITEMS = 1 << 13
 # Words whose ids are remembered, in each of two generations.
-REMEMBERED = 450_000
+REMEMBERED = 100_000
 # Letters with or without punctuation after them: one or two units of the tokenizer.
 PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-^{-~]*)")
 # Merging by rank takes quadratic time, so longer words go through the tokenizer.
