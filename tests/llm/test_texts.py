@@ -126,6 +126,13 @@ def test_packing_places_every_token_once(spark, odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), content).count() == 0
 
 
+def test_word_ids_equal_those_of_the_tokenizer():
+    encode, library = packing.WordEncoder(packing.tokenizer_file()), Tokenizer.from_str(packing.tokenizer_file())
+    texts = ["", "It's fine, isn't it?!", "ΑΣ ας Élan e\u0301lan İstanbul", "a\u00a0b x\u0085y 12 ab3 _c_ <|> 漢字😀", "Word word. WORD... " + "ab" * 500]
+    for text in texts * 2:
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_the_loss_limit():
     rng = np.random.default_rng(2)
     tokens = rng.integers(1, 90, 200)
