@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lakegate.llm.common import read_documents, written
 
-# Shorter lines (headings, list items, greetings) repeat by nature and stay.
+# In shorter lines one changed word changes what is said, so they go only if they repeat word for word.
 MIN_WORDS = 8
 STEP = 0x100000001B3
 
@@ -62,8 +62,9 @@ def _marks(min_words: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for no, line in enumerate((text or "").split("\n")):
                     words = _words(line)
-                    if len(words) >= min_words:
-                        out.append((doc_id, no, xxhash.xxh3_128_digest(b" ".join(words)), halves(words)))
+                    if words:
+                        found = halves(words) if len(words) >= min_words else []
+                        out.append((doc_id, no, xxhash.xxh3_128_digest(b" ".join(words)), found))
             if out:
                 types = (batch.column(0).type, pa.int32(), pa.binary(), pa.list_(pa.int64()))
                 arrays = [pa.array(c, t) for c, t in zip(zip(*out), types)]
@@ -127,11 +128,12 @@ def _one_edit(a: pd.Series, b: pd.Series) -> pd.Series:
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id, no, keep_doc_id, keep_no, edits``.
 
-    Lines are split at ``\\n`` and compared as lists of lower-cased words; those
-    with fewer than ``min_words`` words stay. Order is that of ``doc_id``, then of
-    the line in its text (``no``, from 0). A line goes if an earlier line is equal
-    (``edits`` 0) or turns into it by changing, adding or removing one word
-    (``edits`` 1); ``keep_doc_id`` and ``keep_no`` name the earliest such line.
+    Lines are split at ``\\n`` and compared as lists of lower-cased words; blank
+    ones stay. Order is that of ``doc_id``, then of the line in its text (``no``,
+    from 0). A line of any length goes if an earlier line is equal (``edits`` 0).
+    Among lines of at least ``min_words`` words one also goes if an earlier line
+    turns into it by changing, adding or removing one word (``edits`` 1).
+    ``keep_doc_id`` and ``keep_no`` name the earliest such line.
 
     Lines without one word are hashed; equal hashes give the candidates, which
     are then compared word by word. In a group of lines with the same hash and
@@ -145,7 +147,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("doc_id IS NOT NULL")
     id_type = named.schema["doc_id"].dataType.simpleString()
     marks = written(named.mapInArrow(_marks(min_words), f"doc_id {id_type}, no int, line binary, halves array<bigint>"), "line-marks")
-    first = written(marks.groupBy("line").agg(F.min(F.struct("doc_id", "no")).alias("place"), F.first("halves").alias("halves")), "line-firsts")
+    first = marks.groupBy("line").agg(
+        F.min(F.struct("doc_id", "no")).alias("place"), F.first("halves").alias("halves"), F.count("*").alias("n")
+    )
+    first = written(first, "line-firsts")
 
     half = first.select("line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").count().filter("count > 1").select("half")
@@ -170,7 +175,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     near = late.groupBy("place").agg(F.min("kept").alias("near"))
 
-    verdict = first.select("line", "place").join(near, "place", "left")
+    verdict = first.select("line", "place", "n").join(near, "place", "left").filter("n > 1 OR near IS NOT NULL").drop("n")
     here = F.struct("doc_id", "no")
     out = marks.select("doc_id", "no", "line").join(verdict, "line").withColumn("same", here != F.col("place"))
     kept = F.coalesce("near", "place")

@@ -75,10 +75,9 @@ def _within_one_edit(a, b):
 def test_repeated_lines_equal_all_pairs(spark, line_docs):
     out = lines.repeated_lines(spark.createDataFrame(line_docs, "doc_id long, text string")).collect()
     order = [(d, n, line.split()) for d, t in line_docs if d is not None for n, line in enumerate((t or "").split("\n"))]
-    order = [x for x in order if len(x[2]) >= 8]
     want = {}
     for i, (d, n, words) in enumerate(order):
-        if any(_within_one_edit(words, w) for _, _, w in order[:i]):
+        if words and any(words == w or min(len(words), len(w)) >= 8 and _within_one_edit(words, w) for _, _, w in order[:i]):
             want[d, n] = True
     assert {(r.doc_id, r.no) for r in out} == set(want) and len(want) > 50
     assert all((r.keep_doc_id, r.keep_no) < (r.doc_id, r.no) for r in out)
@@ -89,10 +88,18 @@ def test_documents_lose_repeated_lines(spark):
     rows = [(1, f"{long}\nshort", 45, 7), (2, f"own\n{long}", 43, 7), (3, long, 39, 7), (4, None, None, 7), (5, "short", 5, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, no int")
     out = {r.doc_id: (r.text, r.n_chars) for r in lines.drop_repeated_lines(docs).collect()}
-    assert out == {1: (f"{long}\nshort", 45), 2: ("own", 3), 4: (None, None), 5: ("short", 5)}
+    assert out == {1: (f"{long}\nshort", 45), 2: ("own", 3), 4: (None, None)}
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\nall  rights reserved."), (3, "All rights waived.\n \nFirst"), (4, "first")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {(r.doc_id, r.no, r.keep_doc_id, r.keep_no, r.edits) for r in lines.repeated_lines(docs).collect()}
+    assert out == {(2, 2, 1, 0, 0), (3, 2, 1, 2, 0), (4, 0, 1, 2, 0)}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "second\n", 3: "All rights waived.\n "}
+
+
 def test_token_totals_follow_changes(spark, scratch):
     store = f"{scratch}/totals"
     token_totals.create(spark, store)
