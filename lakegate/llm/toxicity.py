@@ -86,13 +86,16 @@ def _scorer(toxic: bytes, ordinary: bytes) -> Scorer:
     return Scorer(toxic, ordinary)
 
 
-def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a slight pull to zero, by Newton's method."""
+def _fit(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a slight pull to zero, by Newton's method.
+
+    Each row counts as often as ``stands_for`` says.
+    """
     x = np.column_stack([np.ones(len(x)), x])
     w, pull = np.zeros(x.shape[1]), np.diag([1e-6] + [0.1] * (x.shape[1] - 1))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (y - p) - pull @ w)
+        w += np.linalg.solve((x * (stands_for * p * (1 - p))[:, None]).T @ x + pull, x.T @ (stands_for * (y - p)) - pull @ w)
     return w
 
 
@@ -101,13 +104,16 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, bytes, list
 
     About ``sample`` documents of each class are used, chosen by a hash of the
     text; two thirds of them fill the dictionaries, the rest sets the
-    thresholds. The toxic dictionary holds segments that clearly more toxic
+    calibration. There each document stands for all those of its class that it
+    was chosen from, so scores follow the share of toxic texts in the whole
+    table, whatever its size. The toxic dictionary holds segments that clearly more toxic
     than ordinary texts contain, the ordinary one the most frequent segments of
     ordinary text. Rows without text or label are left out.
     """
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text IS NOT NULL AND toxic IN (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, min(1.0, sample / sizes.get(1, 1))).otherwise(min(1.0, sample / sizes.get(0, 1)))
+    shares = [min(1.0, sample / sizes.get(k, 1)) for k in (0, 1)]
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < share)
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3))
 
@@ -133,7 +139,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, bytes, list
             yield pd.DataFrame(x, columns=["count", "share"]).assign(toxic=pdf["toxic"].to_numpy())
 
     seen = chosen.filter(part == 0).mapInPandas(measured, "count double, share double, toxic int").toPandas()
-    weights = _fit(seen[["count", "share"]].to_numpy(float), seen["toxic"].to_numpy(float)) if len(seen) else np.array([-3.0, 1, 0])
+    y = seen["toxic"].to_numpy(int)
+    stands_for = 1 / np.array(shares)[y]
+    weights = _fit(seen[["count", "share"]].to_numpy(float), y, stands_for) if len(seen) else np.array([-3.0, 1, 0])
     return toxic, ordinary, [float(w) for w in weights]
 
 

@@ -199,6 +199,21 @@ def test_toxic_words_are_learned(spark):
     assert [r.predicted for r in odd] == [0, 0]
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample(spark):
+    # Invented words; a tenth of the texts is toxic, and half of those show no sign of it.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(4000):
+        words = _sentence(rng, ["ra", "ne", "sto", "li", "ven"]).split()
+        if i % 20 == 0:
+            words[i % 30] = words[(i + 7) % 30] = "vilescum"
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    for sample in (4000, 400):
+        scores = toxicity.score_toxicity(docs, toxicity.train(docs, sample)).toPandas()["score"]
+        assert 0.07 < scores.mean() < 0.13
+
+
 def test_fingerprint_by_hand():
     import xxhash
 
