@@ -129,13 +129,18 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id.
+    """Keep one row of each group of near duplicates, that with the smallest id.
 
-    Rows with a NULL id are kept only if their group has no other id.
+    If several rows of a group have that id, one of them is kept. A NULL id
+    comes after all others. Rows with one id but different texts are judged
+    each in its own group.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    gone = groups.filter("component_id IS NOT NULL AND NOT doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    # The number tells repeated rows apart; writing it fixes it.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), "place", shingle_words=shingle_words, max_bits=max_bits)
+    gone = groups.filter("doc_id <> component_id").select("doc_id._row")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in simhash.keep_one_per_group(docs).collect()) == [2, 4, 6]
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(300)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect()]
+    assert len(kept) == 3 and set(kept) == {(1, a), (2, b), (None, c)}
+
+
 @pytest.fixture(scope="module")
 def line_docs(spark):
     rng = random.Random(6)
