@@ -6,58 +6,22 @@
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
   accuracy A bounds the rank error by n / A and always returns a value
   present in the data.
-* Heavy hitters use a mergeable frequency summary: each task counts its
-  own rows exactly, keeps only keys above ``eps`` of the task's rows, and
-  the kept counts are summed. A key loses at most ``eps * n_task`` per
-  task, so every estimate is within ``eps * n`` below the exact count and
-  only a bounded number of keys per task is shuffled.
+* Heavy hitters are counted exactly: Spark adds up each task's rows per key
+  before the shuffle and can spill, so no sketch is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY = T.StructType(
-    [T.StructField("key", T.StringType()), T.StructField("n", T.LongType()), T.StructField("total", T.LongType())]
-)
-
-
-def _partition_summary(eps: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts > eps * total]
-        yield pd.DataFrame({"key": kept.index.astype(object), "n": kept.values.astype("int64"), "total": 0})
-        yield pd.DataFrame({"key": [None], "n": [0], "total": [total]})
-
-    return run
-
 
-def heavy_hitters(keys: DataFrame, share: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of rows, with estimated counts.
 
-    Returns every key whose exact count is >= ``share * n`` and none below
-    ``(share - eps) * n``; ``requests`` is within ``eps * n`` of the exact
-    count. ``keys`` has one column, ``key``, with no NULLs.
+def heavy_hitters(keys: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of rows, with their exact counts as ``requests``.
 
-    Each task keeps at most ``1 / eps`` keys, so the shuffle is bounded by
-    tasks / eps rows however skewed or wide the key space is.
+    ``keys`` has one column, ``key``, with no NULLs.
     """
-    summaries = keys.select("key").mapInPandas(_partition_summary(eps), _SUMMARY)
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    total = merged.filter(F.col("key").isNull()).select(F.col("total").alias("_n"))
-    est = merged.filter(F.col("key").isNotNull())
-    # Join the one-row total on a constant so the threshold is applied in Spark.
-    j = est.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    return j.filter(F.col("n") >= (share - eps) * F.col("_n")).select("key", F.col("n").cast("double").alias("requests"))
+    counts = keys.groupBy("key").count()
+    total = counts.agg(F.sum("count").alias("_n"))
+    found = counts.crossJoin(F.broadcast(total)).filter(F.col("count") / F.col("_n") >= share)
+    return found.select("key", F.col("count").cast("double").alias("requests"))
