@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from lakegate.plans import access, audits, catalog, records, streams
+from lakegate.plans import access, audits, catalog, erasure, history, records, streams
 
-MODULES = (access, catalog, records, audits, streams)
+MODULES = (access, catalog, records, audits, history, erasure, streams)
 
 
 def jobs() -> dict:

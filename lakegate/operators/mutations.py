@@ -51,6 +51,16 @@ def mutation_winners(decided: DataFrame, actions: tuple[str, ...] = ("write", "d
     return muts.groupBy("key").agg(F.max_by(_winner(decided), _order()).alias("w")).select("key", "w.*")
 
 
+def winners_without(decided: DataFrame, undone: F.Column) -> DataFrame:
+    """Per key, the winning mutation (``winner``) and the one that wins without the ``undone`` requests (``other``).
+
+    Both come from one aggregation. ``other`` is NULL when only undone requests changed the key.
+    """
+    muts = decided.filter(F.col("allowed") & F.col("action").isin("write", "delete") & F.col("key").isNotNull())
+    w = _winner(decided)
+    return muts.groupBy("key").agg(F.max_by(w, _order()).alias("winner"), F.max_by(w, F.when(~undone, _order())).alias("other"))
+
+
 def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply per-key winners to a catalog of ``key, size, content``.
 

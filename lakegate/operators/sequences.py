@@ -83,3 +83,26 @@ def as_of_state(
     carried = carried.select(key, "_b", F.col("_carry.v").alias("_carry"))
     j = within.select(key, "_b", "_in", "_req").join(carried, [key, "_b"], "left")
     return j.select(*[F.col(f"_req.{c}").alias(c) for c in cols], F.coalesce(F.col("_in"), F.col("_carry")).alias(out))
+
+
+def state_before(
+    events: DataFrame, key: str, order: list[str], value: str, start: DataFrame, bucket: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """Add ``before``: what the key's latest earlier event had set, or what it started with.
+
+    ``value`` is NULL for events that set nothing. ``start`` has ``key`` and
+    ``value`` for keys that have a value before their first event. It meets one
+    row per key and bucket, so a key with many events doesn't weigh on the join.
+    """
+    ev = events.withColumn("_b", _bucket(order[0], bucket))
+    earlier = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("before", F.last(value, ignorenulls=True).over(earlier))
+    lasts = ev.groupBy(key, "_b").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
+    passed = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(key, "_b", F.last("_last", ignorenulls=True).over(passed).alias("_carried"))
+    carried = carried.join(start.select(key, F.col(value).alias("_start")), key, "left")
+    carried = carried.select(key, "_b", F.coalesce("_carried", "_start").alias("_carried"))
+    found = ev.filter(F.col("before").isNotNull())
+    rest = ev.filter(F.col("before").isNull()).join(carried, [key, "_b"], "left")
+    rest = rest.withColumn("before", F.col("_carried")).drop("_carried")
+    return found.unionByName(rest).drop("_b")
