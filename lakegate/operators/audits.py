@@ -17,8 +17,9 @@ SPECIAL_CHARS = r"[ %#?\\\x00-\x1F\x7F-\x9F]"
 def key_issues(keys: DataFrame) -> DataFrame:
     """One row per (key, issue) for each hygiene issue of a stored key.
 
-    Folder markers are judged on their name without the final '/'. The NFC
-    check only runs for keys with non-ASCII characters (ASCII is always NFC).
+    Folder markers are judged on their name without the final '/', but for empty
+    segments on the whole key: ``a//`` has one, ``a/`` has none. The NFC check
+    only runs for keys with non-ASCII characters (ASCII is always NFC).
     """
     name = key_name("key")
     last = F.substring_index(name, "/", -1)
@@ -30,7 +31,7 @@ def key_issues(keys: DataFrame) -> DataFrame:
     k = ascii_part.unionByName(other)
     checks = [
         ("hidden", F.col("_last").startswith(".") | F.col("_last").startswith("_")),
-        ("empty_segment", F.col("_name").contains("//") | F.col("_name").startswith("/")),
+        ("empty_segment", F.col("key").contains("//") | F.col("key").startswith("/")),
         ("dot_segment", F.exists("_segs", lambda s: s.isin(".", ".."))),
         ("special_char", F.col("_name").rlike(SPECIAL_CHARS)),
         ("not_nfc", ~F.col("_nfc")),

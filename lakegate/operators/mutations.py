@@ -66,9 +66,11 @@ def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
 
     A winning write creates or replaces the object (size = byte length of
     the body, 0 when it is NULL); a winning delete removes the key. Keys
-    without a winner keep their values and get a NULL ``request_id``.
+    without a winner keep their values, and their ``request_id`` if the catalog
+    has that column; else it is NULL.
     """
-    c = catalog.select("key", "size", "content")
+    kept = F.col("request_id") if "request_id" in catalog.columns else F.lit(None).cast("bigint")
+    c = catalog.select("key", "size", "content", kept.alias("_kept"))
     w = winners.select(
         "key",
         F.col("action").alias("_action"),
@@ -81,7 +83,7 @@ def apply_winners(catalog: DataFrame, winners: DataFrame) -> DataFrame:
         "key",
         F.when(wrote, F.coalesce(F.octet_length("_body"), F.lit(0)).cast("bigint")).otherwise(F.col("size")).alias("size"),
         F.when(wrote, F.col("_body")).otherwise(F.col("content")).alias("content"),
-        F.when(wrote, F.col("_rid")).alias("request_id"),
+        F.when(wrote, F.col("_rid")).otherwise(F.col("_kept")).alias("request_id"),
     )
 
 

@@ -554,7 +554,7 @@ WITH k AS (SELECT DISTINCT key, CASE WHEN ends_with(key, '/') THEN left(key, len
 i AS (
   SELECT key, unnest([
     CASE WHEN starts_with(string_split(name, '/')[-1], '.') OR starts_with(string_split(name, '/')[-1], '_') THEN 'hidden' END,
-    CASE WHEN contains(name, '//') OR starts_with(name, '/') THEN 'empty_segment' END,
+    CASE WHEN contains(key, '//') OR starts_with(key, '/') THEN 'empty_segment' END,
     CASE WHEN list_has_any(string_split(name, '/'), ['.', '..']) THEN 'dot_segment' END,
     CASE WHEN regexp_matches(name, '[ %#?\\\x{00}-\x{1F}\x{7F}]') THEN 'special_char' END,
     CASE WHEN nfc_normalize(name) <> name THEN 'not_nfc' END,
@@ -708,6 +708,7 @@ FROM decided WHERE NOT allowed AND identity_id IS NOT NULL GROUP BY ALL HAVING c
 STREAM_ORACLES = {
     "authorize_request_stream": AUTHORIZE_REQUESTS,
     "apply_request_stream": APPLY_REQUEST_BATCH,
+    "stream_catalog_compaction": APPLY_REQUEST_BATCH,
     "signin_state_stream": SIGNIN_STATE,
     "request_window_counts": WINDOW_COUNTS,
     "denial_burst_alerts": DENIAL_BURSTS,

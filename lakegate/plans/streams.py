@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakegate.operators import catalog as C
 from lakegate.plans import inputs as I
 from lakegate.session import fresh_path
+from lakegate.streaming import catalog_table as CT
 from lakegate.streaming import jobs as J
 
 
@@ -37,9 +38,30 @@ def authorize_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the catalog from the request stream; returns the catalog after the stream."""
     root = fresh_path(spark, "catalog-stream")
-    _run(J.start_apply(spark, tables_dir, f"{root}/changes", f"{root}/_checkpoint", I.identities(spark, tables_dir), I.policy(spark, tables_dir)))
-    base = C.distinct_objects(I.inventory(spark, tables_dir), "size", "content")
-    return J.maintained_catalog(spark, base, f"{root}/changes")
+    CT.create_table(spark, f"{root}/table", C.distinct_objects(I.inventory(spark, tables_dir), "size", "content"))
+    _run(J.start_apply(spark, tables_dir, f"{root}/table", f"{root}/_checkpoint", I.identities(spark, tables_dir), I.policy(spark, tables_dir)))
+    return CT.read_catalog(spark, f"{root}/table")
+
+
+def stream_catalog_compaction(spark: SparkSession, tables_dir: str, arrivals: int = 4, fold_every: int = 2) -> DataFrame:
+    """Keep the catalog from the request stream, fold its changes midway and at the end, and return the last base.
+
+    The log is first laid out as files in order of arrival, which the stream reads
+    in ``arrivals`` batches. A fold follows every ``fold_every`` of them.
+    """
+    root = fresh_path(spark, "catalog-folded")
+    log = I.requests(spark, tables_dir)
+    files = arrivals * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // arrivals)
+    log.repartitionByRange(files, "received_at", "request_id").write.parquet(f"{root}/log/access_requests.parquet")
+    CT.create_table(spark, f"{root}/table", C.distinct_objects(I.inventory(spark, tables_dir), "size", "content"))
+    _run(
+        J.start_apply(
+            spark, f"{root}/log", f"{root}/table", f"{root}/_checkpoint", I.identities(spark, tables_dir), I.policy(spark, tables_dir),
+            max_files_per_trigger=files // arrivals, fold_every=fold_every,
+        )
+    )
+    CT.fold(spark, f"{root}/table")
+    return CT.read_base(spark, f"{root}/table")
 
 
 def records_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

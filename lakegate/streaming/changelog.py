@@ -1,11 +1,7 @@
-"""Per-batch change sets written by ``foreachBatch`` and merged on read.
+"""Changes that a stream appends to a plain Parquet table, one row per key and batch.
 
-Without a transactional table format, a stream cannot update a Parquet
-table in place. Each micro-batch instead writes its changes to a new
-folder ``<path>/batch_id=<n>/run=<id>``; nothing is ever overwritten or
-deleted. A batch replayed after a failure reads the same input and writes
-the same rows again under another run id, and readers take one row per key
-from the latest batch, so the copies collapse.
+A batch that is repeated after a failure appends its rows again. They are equal
+to the first ones, so the latest row of each key is the same with or without them.
 """
 
 from __future__ import annotations
@@ -15,78 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changes to a folder of their own."""
-    import uuid
+def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Make sure that the table can be read before its first batch."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
-    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/run={uuid.uuid4().hex}")
 
-
-def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All change rows with their ``batch_id`` (empty when no batch was written yet).
-
-    Rows written twice by a replayed batch appear twice; callers reduce to
-    one row per key (or de-duplicate), which removes the copies.
-    """
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("run", T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop("run")
-    except Exception as ex:  # no batch folder yet
-        if "PATH_NOT_FOUND" in str(ex) or "does not exist" in str(ex) or "UNABLE_TO_INFER_SCHEMA" in str(ex):
-            return spark.createDataFrame([], full).drop("run")
-        raise
-
-
-def latest_per_key(changes: DataFrame, key: str | list[str]) -> DataFrame:
-    """Per key, the columns of the row from the latest batch."""
-    keys = [key] if isinstance(key, str) else key
-    others = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    agg = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
-    return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-
-
-_MARKER = T.StructType([T.StructField("upto", T.LongType())])
-_MARKER_READ = T.StructType([*_MARKER.fields, T.StructField("run", T.StringType())])
-
-
-def _last_compaction(spark: SparkSession, path: str, before: int | None) -> int | None:
-    """The newest compacted batch id (at most ``before``), from the marker folder."""
-    try:
-        marks = spark.read.schema(_MARKER_READ).parquet(f"{path}/_compacted")
-    except Exception as ex:
-        if "PATH_NOT_FOUND" in str(ex) or "does not exist" in str(ex) or "UNABLE_TO_INFER_SCHEMA" in str(ex):
-            return None
-        raise
-    if before is not None:
-        marks = marks.filter(F.col("upto") <= before)
-    return marks.agg(F.max("upto")).first()[0]
-
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Change rows from the last compaction on (batches up to ``upto``).
-
-    Older batch folders are pruned by the ``batch_id`` partition filter and
-    never read.
-    """
-    ch = read_changes(spark, path, schema)
-    start = _last_compaction(spark, path, upto)
-    if start is not None:
-        ch = ch.filter(F.col("batch_id") >= start)
-    if upto is not None:
-        ch = ch.filter(F.col("batch_id") <= upto)
-    return ch
-
-
-def compact(spark: SparkSession, path: str, schema: T.StructType, reduce, batch_id: int) -> None:
-    """Fold every change up to ``batch_id`` into one snapshot inside that batch's folder.
-
-    ``reduce`` turns change rows into one row per key (with the schema's
-    columns). The snapshot is written first and the marker after it, so a
-    crash in between only costs a repeat of the compaction.
-    """
-    current = reduce(read_current(spark, path, schema, upto=batch_id))
-    write_batch(current.select(*schema.names), path, batch_id)
-    import uuid
-
-    marker = spark.createDataFrame([(batch_id,)], _MARKER)
-    marker.write.mode("errorifexists").parquet(f"{path}/_compacted/run={uuid.uuid4().hex}")
+def latest(changes: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The row of each key that comes last by ``order``."""
+    others = [c for c in changes.columns if c != key]
+    return changes.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_r")).select(key, "_r.*")

@@ -11,14 +11,14 @@ from lakegate.operators import access as A
 from lakegate.operators import mutations as M
 from lakegate.operators import record_summaries as RS
 from lakegate.operators import records as R
+from lakegate.streaming import catalog_table as CT
 from lakegate.streaming import changelog as CL
 from lakegate.streaming.sources import read_log_stream
 
 # Rows up to this late by event time are still counted in windows.
 LATENESS = "4 days"
-# Change sets are folded into one snapshot every this many micro-batches, so
-# readers never scan more than this many batch folders plus one snapshot.
-COMPACT_EVERY = 50
+# The changes beside a catalog are folded into a new base after this many micro-batches.
+FOLD_EVERY = 50
 
 
 def event_time(col: str) -> F.Column:
@@ -81,21 +81,10 @@ def read_decisions(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(DECISIONS).parquet(output).select(*DECISIONS.names)
 
 
-MUTATION = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-
-
 def start_apply(
     spark: SparkSession,
     source: str,
-    changes: str,
+    table: str,
     checkpoint: str,
     identities: DataFrame,
     policy: DataFrame,
@@ -103,38 +92,27 @@ def start_apply(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Record each micro-batch's winning allowed write or delete per key.
+    """Apply allowed writes and deletes to the catalog table at ``table`` as they arrive.
 
-    Repeated deliveries are harmless here: copies are identical, so they
-    win or lose together.
+    The table was made by ``catalog_table.create_table``. Of each batch the winning
+    write or delete of every key is added to it; every ``fold_every`` batches all
+    changes are folded into a new base. Requests are decided within the batch, so
+    those without a caller are spread over all partitions. Repeated deliveries
+    are harmless: copies are identical, so they win or lose together.
     """
     s = read_log_stream(spark, source, "access_requests", max_files_per_trigger)
-    d = A.decide(s, identities, policy)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        CL.write_batch(M.mutation_winners(batch), changes, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            CL.compact(spark, changes, MUTATION, _latest_mutation, batch_id)
+        CT.append_changes(spark, table, M.mutation_winners(A.decide(batch, identities, policy)))
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            CT.fold(spark, table)
 
-    w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
-def _latest_mutation(changes: DataFrame) -> DataFrame:
-    """Per key, the change with the greatest (ts, request_id) over all batches."""
-    latest = changes.groupBy("key").agg(
-        F.max_by(F.struct("action", "request_id", "ts", "content"), F.struct("ts", "request_id")).alias("w")
-    )
-    return latest.select("key", "w.action", "w.request_id", "w.ts", "w.content")
-
-
-def maintained_catalog(spark: SparkSession, base: DataFrame, changes: str) -> DataFrame:
-    """The catalog after every applied batch: per key the greatest (ts, request_id) decides."""
-    return M.apply_winners(base, _latest_mutation(CL.read_current(spark, changes, MUTATION)))
-
-
 CALL = T.StructType(
     [
         T.StructField("op_id", T.LongType()),
@@ -144,6 +122,9 @@ CALL = T.StructType(
         T.StructField("content", T.StringType()),
     ]
 )
+BATCH = T.StructField("batch_id", T.LongType())
+
+
 def start_records(
     spark: SparkSession,
     source: str,
@@ -156,7 +137,6 @@ def start_records(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Merge allowed record calls into the record table as they arrive.
 
@@ -168,32 +148,32 @@ def start_records(
     creates already seen are rebuilt from it.
     """
     s = read_log_stream(spark, source, "record_requests", max_files_per_trigger)
-    d = R.authorize_records(s, identities, allow)
     calls_path, summaries_path = f"{table}/calls", f"{table}/summaries"
     base = records.select("id", "content")
+    CL.create(spark, calls_path, CALL)
+    CL.create(spark, summaries_path, T.StructType([*RS.SUMMARY.fields, BATCH]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        muts = batch.filter(F.col("allowed") & R.is_mutation(F.col("op")) & F.col("record_id").isNotNull())
-        muts = muts.select(*[f.name for f in CALL.fields]).distinct()
-        CL.write_batch(muts, calls_path, batch_id)
-        muts = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") == batch_id).drop("batch_id").distinct()
-        touched = muts.select(F.col("record_id").alias("id")).distinct()
-        old = read_summaries(spark, summaries_path, upto=batch_id - 1).join(touched, "id", "left_semi")
+        muts = R.authorize_records(batch, identities, allow)
+        muts = muts.filter(F.col("allowed") & R.is_mutation(F.col("op")) & F.col("record_id").isNotNull())
+        muts = muts.select(*CALL.names).distinct().persist()
+        muts.write.mode("append").parquet(calls_path)
+        old = read_summaries(spark, summaries_path).join(muts.select(F.col("record_id").alias("id")).distinct(), "id", "left_semi")
         merged, lost = RS.merge(old, base, muts)
         if lost.limit(1).count() > 0:
-            history = CL.read_changes(spark, calls_path, CALL).filter(F.col("batch_id") <= batch_id).drop("batch_id").distinct()
+            history = spark.read.schema(CALL).parquet(calls_path).distinct()
             merged = merged.unionByName(RS.summarize(base, history, lost))
-        CL.write_batch(merged, summaries_path, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            CL.compact(spark, summaries_path, RS.SUMMARY, lambda ch: CL.latest_per_key(ch, "id"), batch_id)
+        merged.select(*RS.SUMMARY.names, F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append").parquet(summaries_path)
+        muts.unpersist()
 
-    w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
-def read_summaries(spark: SparkSession, summaries_path: str, upto: int | None = None) -> DataFrame:
-    """Each id's latest summary, from batches up to ``upto``."""
-    return CL.latest_per_key(CL.read_current(spark, summaries_path, RS.SUMMARY, upto), "id")
+def read_summaries(spark: SparkSession, summaries_path: str) -> DataFrame:
+    """Each id's latest summary."""
+    changes = spark.read.schema(T.StructType([*RS.SUMMARY.fields, BATCH])).parquet(summaries_path)
+    return CL.latest(changes, "id", ["batch_id"]).drop("batch_id")
 
 
 def read_records_table(spark: SparkSession, base: DataFrame, table: str) -> DataFrame:
@@ -222,7 +202,6 @@ def start_signin_state(
     once: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each identity's latest sign_in / sign_out as a streaming aggregation.
 
@@ -241,17 +220,17 @@ def start_signin_state(
         F.col("e.event_id").alias("last_event_id"),
     )
 
+    CL.create(spark, table, SIGNIN_STATE)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        CL.write_batch(batch, table, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            CL.compact(spark, table, SIGNIN_STATE, lambda ch: CL.latest_per_key(ch, "identity_id"), batch_id)
+        batch.write.mode("append").parquet(table)
 
     w = out.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
 def read_signin_state(spark: SparkSession, table: str) -> DataFrame:
-    return CL.latest_per_key(CL.read_current(spark, table, SIGNIN_STATE), "identity_id")
+    return CL.latest(spark.read.schema(SIGNIN_STATE).parquet(table), "identity_id", ["as_of", "last_event_id"])
 
 
 # The partition column of the decision table.

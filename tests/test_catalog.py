@@ -48,6 +48,12 @@ def test_paging_walks_the_whole_listing(spark, sf001):
     assert seen == full
 
 
+def test_empty_segments_are_judged_on_the_whole_key(spark):
+    keys = spark.createDataFrame([("a//",), ("a/",), ("/",), ("a//b",), ("_x/",)], "key string")
+    got = {(r.key, r.issue) for r in Q.key_issues(keys).collect()}
+    assert got == {("a//", "empty_segment"), ("/", "empty_segment"), ("a//b", "empty_segment"), ("_x/", "hidden")}
+
+
 def test_key_issues_match_direct_checks(spark, sf001):
     keys = [r.key for r in spark.read.parquet(f"{sf001}/object_inventory.parquet").select("key").distinct().collect()]
     got = {(r.key, r.issue) for r in PQ.key_hygiene_audit(spark, sf001).collect()}
@@ -57,7 +63,7 @@ def test_key_issues_match_direct_checks(spark, sf001):
         last = name.split("/")[-1]
         checks = {
             "hidden": last.startswith((".", "_")),
-            "empty_segment": "//" in name or name.startswith("/"),
+            "empty_segment": "//" in k or k.startswith("/"),
             "dot_segment": any(s in (".", "..") for s in name.split("/")),
             "special_char": any(c in " %#?\\" or ord(c) < 32 or ord(c) == 127 for c in name),
             "not_nfc": unicodedata.normalize("NFC", name) != name,

@@ -15,6 +15,7 @@ from lakegate.operators.policy import compile_policy
 from lakegate.plans import audits
 from lakegate.plans import streams as S
 from lakegate.sources.tables import read_table
+from lakegate.streaming import catalog_table as CT
 from lakegate.streaming import jobs as J
 from tests.helpers import same, spark_rows
 
@@ -88,18 +89,57 @@ def test_authorize_stops_mid_stream_and_resumes(spark, sf0001, scratch, inputs):
     assert got.count() == want.count() == got.select("request_id").distinct().count()
 
 
-def test_catalog_stream_equals_batch_apply(spark, sf0001, scratch, inputs):
-    paths = _split(sf0001, "access_requests", scratch, 4)
-    landing, changes, ckpt = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ckpt"
+def _applied(inputs):
     base = C.distinct_objects(inputs["inv"], "size", "content")
+    log = A.distinct_requests(inputs["req"], "ts", "identity_id", "action", "key", "content")
+    return base, M.apply_requests(base, A.decide(log, inputs["ids"], inputs["policy"]))
+
+
+@pytest.mark.parametrize("fold_every", [0, 1, 3])
+def test_catalog_stream_equals_batch_apply(spark, sf0001, scratch, inputs, fold_every):
+    paths = _split(sf0001, "access_requests", scratch, 4)
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    base, want = _applied(inputs)
+    CT.create_table(spark, table, base)
     for upto in (1, 4):
         _stage(paths, landing, upto)
-        _run(J.start_apply(spark, landing, changes, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1, compact_every=2))
-    assert os.path.isdir(f"{changes}/_compacted")
-    got = J.maintained_catalog(spark, base, changes)
-    decided = A.decide(A.distinct_requests(inputs["req"], "ts", "identity_id", "action", "key", "content"), inputs["ids"], inputs["policy"])
-    want = M.apply_requests(base, decided)
-    assert same(spark_rows(got, want.columns), spark_rows(want, want.columns))
+        _run(J.start_apply(spark, landing, table, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1, fold_every=fold_every))
+    assert CT.published(spark, table).number == (4 // fold_every if fold_every else 0)
+    assert same(spark_rows(CT.read_catalog(spark, table), want.columns), spark_rows(want, want.columns))
+
+
+def test_stop_during_a_fold_loses_nothing(spark, sf0001, scratch, inputs, monkeypatch):
+    paths = _split(sf0001, "access_requests", scratch, 4)
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    base, want = _applied(inputs)
+    CT.create_table(spark, table, base)
+    _stage(paths, landing, 4)
+    publish, stops = CT._publish, iter(["before", "after"])
+
+    def stopped(spark, root, number, path):
+        when = next(stops, None)
+        if when != "before":
+            publish(spark, root, number, path)
+        if when:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(CT, "_publish", stopped)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            _run(J.start_apply(spark, landing, table, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1, fold_every=2))
+    _run(J.start_apply(spark, landing, table, ckpt, inputs["ids"], inputs["policy"], max_files_per_trigger=1, fold_every=2))
+    CT.fold(spark, table)
+    assert same(spark_rows(CT.read_base(spark, table), want.columns), spark_rows(want, want.columns))
+
+
+def test_a_base_that_differs_is_not_published(spark, scratch, monkeypatch):
+    table = f"{scratch}/table"
+    CT.create_table(spark, table, spark.createDataFrame([("a", 1, b"x")], "key string, size long, content binary"))
+    save = CT.save_snapshot
+    monkeypatch.setattr(CT, "save_snapshot", lambda df, path, **kw: save(df.limit(0), path, **kw))
+    with pytest.raises(CT.FoldMismatch):
+        CT.fold(spark, table)
+    assert CT.published(spark, table).number == 0 and CT.read_catalog(spark, table).count() == 1
 
 
 def test_late_older_write_does_not_revive_deleted_key(spark, scratch, inputs):
@@ -111,7 +151,7 @@ def test_late_older_write_does_not_revive_deleted_key(spark, scratch, inputs):
     key = "media-readwritedelete/a"
     delete = (2, t0 + dt.timedelta(hours=2), t0 + dt.timedelta(hours=2), "u1", "delete", key, None)
     late_write = (1, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(days=2), "u1", "write", key, b"old")
-    landing, changes, ckpt = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ckpt"
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     os.makedirs(landing)
     import pyarrow as pa
 
@@ -121,8 +161,9 @@ def test_late_older_write_does_not_revive_deleted_key(spark, scratch, inputs):
         pq.write_table(t, f"{landing}/access_requests-{i}.parquet")
         os.utime(f"{landing}/access_requests-{i}.parquet", (1_700_000_000 + i,) * 2)
     base = spark.createDataFrame([(key, 3, b"abc")], "key string, size long, content binary")
-    _run(J.start_apply(spark, landing, changes, ckpt, ids, inputs["policy"], max_files_per_trigger=1))
-    assert J.maintained_catalog(spark, base, changes).count() == 0
+    CT.create_table(spark, table, base)
+    _run(J.start_apply(spark, landing, table, ckpt, ids, inputs["policy"], max_files_per_trigger=1, fold_every=1))
+    assert CT.read_catalog(spark, table).count() == CT.read_base(spark, table).count() == 0
 
 
 def test_record_stream_equals_batch_replay(spark, sf0001, scratch):
@@ -132,7 +173,7 @@ def test_record_stream_equals_batch_replay(spark, sf0001, scratch):
     ids = read_table(spark, sf0001, "identities")
     for upto in (2, 4):
         _stage(paths, landing, upto)
-        _run(J.start_records(spark, landing, table, ckpt, records, ids, max_files_per_trigger=1, compact_every=3))
+        _run(J.start_records(spark, landing, table, ckpt, records, ids, max_files_per_trigger=1))
     got = J.read_records_table(spark, records.select("id", "content"), table)
     calls = R.distinct_calls(read_table(spark, sf0001, "record_requests"), "ts", "identity_id", "op", "record_id", "content")
     want = R.replay(records, R.authorize_records(calls, ids).filter("allowed"))
@@ -144,7 +185,7 @@ def test_signin_stream_equals_batch(spark, sf0001, scratch):
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     for upto in (1, 3):
         _stage(paths, landing, upto)
-        _run(J.start_signin_state(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=2))
+        _run(J.start_signin_state(spark, landing, table, ckpt, max_files_per_trigger=1))
     got = J.read_signin_state(spark, table)
     want = audits.signin_state(spark, sf0001)
     assert same(spark_rows(got, want.columns), spark_rows(want, want.columns))
@@ -174,18 +215,17 @@ def test_window_counts_resume_and_match_batch(spark, sf0001, scratch, inputs):
     assert same(spark_rows(full, want.columns), spark_rows(want, want.columns))
 
 
-def test_replayed_batch_adds_nothing(spark, scratch):
-    from lakegate.streaming import changelog as CL
-    from pyspark.sql import types as T
+def test_repeated_batch_adds_nothing(spark, scratch, inputs):
+    import datetime as dt
 
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    path = f"{scratch}/log"
-    CL.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
-    CL.write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
-    CL.write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)  # the same batch replayed
-    got = {r.k: r.v for r in CL.latest_per_key(CL.read_changes(spark, path, schema), "k").collect()}
-    assert got == {"a": 2, "b": 1}
-    assert CL.read_changes(spark, f"{scratch}/none", schema).count() == 0
+    table, t0 = f"{scratch}/table", dt.datetime(2026, 3, 1)
+    CT.create_table(spark, table, spark.createDataFrame([("a", 1, b"x")], "key string, size long, content binary"))
+    batch = spark.createDataFrame([("a", "delete", 2, t0, None), ("b", "write", 3, t0, b"new")], CT.MUTATION)
+    for fold in (False, True, False):
+        CT.append_changes(spark, table, batch)
+        if fold:
+            CT.fold(spark, table)
+        assert [tuple(r) for r in CT.read_catalog(spark, table).collect()] == [("b", 3, b"new", 3)]
 
 
 def test_denial_bursts_fire_at_the_threshold(spark):
