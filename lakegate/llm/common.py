@@ -10,11 +10,13 @@ from lakegate.sources.tables import table_path
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers a few megabytes at a time, so that their memory stays small.
+    """Handle texts a few megabytes at a time, so that the memory of executors stays small.
 
-    Sets the session's Arrow batch size; jobs over texts call it first.
+    Sets the session's batch size for Python workers and the size of the row
+    groups that Parquet writers hold in memory; jobs over texts call it first.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+    spark.conf.set("parquet.block.size", str(16 << 20))
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

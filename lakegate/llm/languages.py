@@ -183,12 +183,13 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Models:
     with the table. One in five of those is kept from the counts and shows how
     high the cross-entropy of ordinary text gets: a text is rejected beyond
     twice the excess over the mean of the worst of them, with more room for
-    short texts. Rows without text or language are left out.
+    short texts. Rows without text or language are left out. If no others are
+    there, the models know no language and every text is ``und``.
     """
     known = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return Models([], [], [], [], [], 0.0, np.empty(0))
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, sample / n)).otherwise(share)
@@ -227,7 +228,7 @@ def identify(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
     def verdict(texts: pd.Series) -> pd.DataFrame:
         m, rows = shared.value, []
         for t in texts:
-            h, n = m.cross_entropy(t)
+            h, n = m.cross_entropy(t) if m.languages else (None, 0)
             if not n:
                 rows.append((UNKNOWN, 0.0, False))
                 continue

@@ -70,13 +70,15 @@ def apply_changes(spark: SparkSession, store: str, batch_id: int, changes: DataF
     Entries go to a folder of their own for each attempt. One row in the commit
     table then makes them count; of two attempts at one batch only one does.
     Rows without an id or tokenizer are left out. Of several changes to one
-    document and tokenizer in a batch, the one with the most tokens counts.
+    document and tokenizer in a batch, the one with the greatest ``seq`` counts;
+    among equals, or without that column, the one with the most tokens.
     """
     if batch_id in _committed(spark, store):
         return False
     key = ["doc_id", "tokenizer"]
-    state = F.struct("n_tokens", "source", "lang")
-    new = changes.filter("doc_id IS NOT NULL AND tokenizer IS NOT NULL").groupBy(*key).agg(F.max(state).alias("s")).select(*key, "s.*")
+    order = [c for c in changes.columns if c == "seq"]
+    state = F.struct(*order, "n_tokens", "source", "lang")
+    new = changes.filter("doc_id IS NOT NULL AND tokenizer IS NOT NULL").groupBy(*key).agg(F.max(state).alias("s")).select(*key, "s.n_tokens", "s.source", "s.lang")
     columns = ["doc_id", *GROUP, "n_docs", "n_tokens"]
     added = new.filter("n_tokens IS NOT NULL").withColumn("n_docs", F.lit(1)).select(*columns)
     before = _read(spark, store, "entries", ENTRIES).join(new.select(*key), key, "left_semi")

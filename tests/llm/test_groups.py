@@ -126,3 +126,12 @@ def test_token_totals_follow_changes(spark, scratch):
     assert commit(2, [(1, "b", "en", "t", 12), (2, None, None, "t", None), (8, "a", "en", "t", None)])
     assert totals() == {("b", "en"): (1, 12), ("b", None): (1, 7)}
     assert commit(3, []) and totals() == {("b", "en"): (1, 12), ("b", None): (1, 7)}
+
+
+def test_last_change_of_a_batch_counts(spark, scratch):
+    store = f"{scratch}/totals"
+    token_totals.create(spark, store)
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens long, seq long"
+    rows = [(1, "a", "en", "t", 10, 1), (1, "a", "en", "t", None, 2), (2, "a", "en", "t", None, 1), (2, "a", "en", "t", 3, 5), (2, "a", "en", "t", 8, 4)]
+    assert token_totals.apply_changes(spark, store, 1, spark.createDataFrame(rows, schema))
+    assert [(r.n_docs, r.n_tokens) for r in token_totals.totals(spark, store).collect()] == [(1, 3)]
