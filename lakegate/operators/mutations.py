@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.joins import lookup
-
 
 def _order() -> F.Column:
     """Mutation order: event time, then request id."""
@@ -128,22 +126,19 @@ def write_winners(decided: DataFrame) -> DataFrame:
 def read_objects(catalog: DataFrame, decided_reads: DataFrame) -> DataFrame:
     """Answer read requests with ``ok``, ``denied`` or ``not_found`` and the body.
 
-    Denied rows are joined on a NULL key, so they never match and reveal
-    nothing about whether the key exists; ``lookup`` spreads them over all
-    partitions. Adaptive execution splits the partition of a very hot object.
+    Denied reads go past the join, so they reveal nothing about whether the key
+    exists. The others are joined on the key alone, by which the catalog is
+    already distributed when it was de-duplicated: its bodies move once.
+    Adaptive execution splits the partition of a very hot object.
     """
-    c = catalog.select(F.col("key").alias("_probe"), F.col("size").alias("_size"), F.col("content").alias("_content"), F.lit(True).alias("_found"))
-    probe = decided_reads.withColumn("_probe", F.when(F.col("allowed"), F.col("key")))
-    j = lookup(probe, c, "_probe")
-    status = F.when(~F.col("allowed"), F.lit("denied")).when(F.col("_found").isNull(), F.lit("not_found")).otherwise(F.lit("ok"))
-    return j.select(
-        "request_id",
-        "key",
-        status.alias("status"),
-        F.col("_size").alias("size"),
-        F.col("_content").alias("content"),
-        *[c for c in decided_reads.columns if c in ("identity_id", "ts")],
-    )
+    more = [c for c in decided_reads.columns if c in ("identity_id", "ts")]
+    stored = catalog.select("key", "size", "content", F.lit(True).alias("_found"))
+    served = decided_reads.filter("allowed").select("request_id", "key", *more).join(stored, "key", "left")
+    status = F.when(F.col("_found"), F.lit("ok")).otherwise(F.lit("not_found"))
+    served = served.select("request_id", "key", status.alias("status"), "size", "content", *more)
+    nothing = [F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in ("size", "content")]
+    denied = decided_reads.filter(~F.col("allowed")).select("request_id", "key", F.lit("denied").alias("status"), *nothing, *more)
+    return served.unionByName(denied)
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:

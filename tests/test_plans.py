@@ -63,3 +63,14 @@ def test_visible_objects_has_no_cross_join(spark, sf001):
     text = plan(v)
     assert "CartesianProduct" not in text
     assert v.count() == 0
+
+
+def test_stored_bodies_are_moved_once_for_reads(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(PC.read_objects(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One exchange for the reads, one for the catalog, which it needs to drop repeated rows anyway.
+    assert text.count("Exchange hashpartitioning(key#") == 2
