@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.llm.common import fold_group, read_documents
+from lakegate.llm.common import fold_group, read_documents, written
 from lakegate.sources.tables import table_path
 
 WORD = re.compile(r"\w+")
@@ -99,22 +99,33 @@ def _fit(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, bytes, list[float]]:
+def choose(labels: DataFrame, by: str, sample: int = SAMPLE) -> tuple[DataFrame, list[float]]:
+    """About ``sample`` rows of each class of ``toxic``, chosen by a hash of the column ``by``.
+
+    Also returns the share of each class that they are.
+    """
+    known = labels.withColumn("toxic", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    shares = [min(1.0, sample / sizes.get(k, 1)) for k in (0, 1)]
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
+    return known.filter(F.pmod(F.xxhash64(by), F.lit(1_000_000)) / 1_000_000 < share), shares
+
+
+def train(labelled: DataFrame, sample: int = SAMPLE, shares: list[float] | None = None) -> tuple[bytes, bytes, list[float]]:
     """Both dictionaries and the calibration, from ``text`` and ``toxic`` (0 or 1).
 
     About ``sample`` documents of each class are used, chosen by a hash of the
-    text; two thirds of them fill the dictionaries, the rest sets the
+    text, or all if ``shares`` tells what they were chosen from; two thirds of them fill the dictionaries, the rest sets the
     calibration. There each document stands for all those of its class that it
     was chosen from, so scores follow the share of toxic texts in the whole
     table, whatever its size. The toxic dictionary holds segments that clearly more toxic
     than ordinary texts contain, the ordinary one the most frequent segments of
     ordinary text. Rows without text or label are left out.
     """
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    shares = [min(1.0, sample / sizes.get(k, 1)) for k in (0, 1)]
-    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 < share)
+    chosen = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text IS NOT NULL AND toxic IN (0, 1)")
+    if shares is None:
+        chosen, shares = choose(chosen, "text", sample)
+    chosen = written(chosen, "labelled-texts")
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3))
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -128,7 +139,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, bytes, list
     )
     both = (F.col("a") + F.col("b")) / max(a + b, 1)
     z = (F.col("a") / max(a, 1) - F.col("b") / max(b, 1)) / F.sqrt(both * (1 - both) * (1 / max(a, 1) + 1 / max(b, 1)) + 1e-9)
-    counts = counts.filter("a >= 4 OR b >= 4").withColumn("z", z)
+    counts = written(counts.filter("a >= 4 OR b >= 4").withColumn("z", z), "segments")
     toxic = counts.filter(f"a >= 4 AND z > {CLEAR}").orderBy(F.desc("z"), "segment").limit(TOXIC_SEGMENTS).toPandas()
     ordinary = counts.filter("b >= 4").orderBy(F.desc("b"), "segment").limit(ORDINARY_SEGMENTS).toPandas()
     toxic, ordinary = dictionaries(toxic, ordinary)
@@ -167,5 +178,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     held_out = F.coalesce(fold_group() == 2, F.lit(False))
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic").filter(~held_out)
-    model = train(docs.join(labels, "doc_id"))
+    # The sample is bounded, so its ids go to where the texts are.
+    chosen, shares = choose(labels, "doc_id")
+    model = train(docs.join(F.broadcast(chosen), "doc_id"), shares=shares)
     return score_toxicity(docs.withColumn("held_out", held_out), model).drop("text")
