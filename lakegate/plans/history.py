@@ -36,7 +36,7 @@ def storage_byte_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     first, last = I.requests(spark, tables_dir).agg(F.min(day), F.max(day)).first()
     versions = object_versions(spark, tables_dir)
     if first is None:
-        versions, first, last = versions.limit(0), dt.date.min, dt.date.min
+        versions, first, last = versions.limit(0), dt.date(1970, 1, 1), dt.date(1970, 1, 1)
     return H.byte_hours(versions, I.policy(spark, tables_dir), first, last + dt.timedelta(days=1))
 
 

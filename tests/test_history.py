@@ -126,3 +126,10 @@ def test_erasing_again_removes_nothing(spark, odd, scratch):
     shutil.copy(f"{odd}/access_rules.parquet", os.path.join(out, "access_rules.parquet"))
     assert all(r.rows_removed == 0 for r in erasure.erase_identities(spark, out, ids).collect())
     assert all(r.rows_removed == 0 for r in erasure.erase_identities(spark, out).collect())
+
+
+def test_an_empty_log_charges_nothing(spark, sf0001, scratch):
+    for name in ("access_rules", "identities", "object_inventory", "access_requests"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.limit(0) if name == "access_requests" else table).write.parquet(f"{scratch}/{name}.parquet")
+    assert history.storage_byte_hours(spark, scratch).count() == 0
