@@ -55,14 +55,21 @@ def _measured(docs: DataFrame) -> DataFrame:
     return df.select(*rest, F.expr(covered).cast("long").alias("n_repeat_words"))
 
 
-def _prior(rates: DataFrame, rule: str) -> tuple[float, float]:
-    """Beta prior of a rule's failure rate, fitted to the hosts' own rates by their mean and variance."""
+def _prior(hosts: DataFrame, rule: str) -> tuple[float, float]:
+    """Beta prior of a rule's failure rate, fitted to the hosts' own rates by their mean and variance.
+
+    Rates of small hosts differ by chance alone. What chance explains is taken off
+    the variance first, so that only true differences between hosts weaken the prior.
+    """
     rate = F.col(rule) / F.col("n_docs")
-    mean, variance = rates.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    # Hosts that hardly differ say much about each other; a lone host says nothing.
-    weight = mean * (1 - mean) / variance - 1 if variance else (1.0 if variance is None else 1e4)
-    weight = min(max(weight, 1.0), 1e4)
+    if variance is None:  # a lone host says nothing about others
+        return mean, 1 - mean
+    spread = mean * (1 - mean)
+    true = (variance - spread * chance) / (1 - chance) if chance < 1 else 0.0
+    # Hosts that hardly differ say much about each other.
+    weight = min(max(spread / true - 1, 1.0), 1e4) if true > 0 else 1e4
     return mean * weight, (1 - mean) * weight
 
 

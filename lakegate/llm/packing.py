@@ -201,11 +201,10 @@ def _cut_to_powers(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
 
 
 def _sequences(items: list, limits: tuple[int, int, int]) -> Iterator[list[tuple[int, int, int]]]:
-    """Packed sequences of ``(ids, loss_from)`` items, none of which needs padding for want of items."""
+    """Packed sequences of ``(key, ids, loss_from)`` items, none of which needs padding."""
     tokens = np.array([len(i) // 4 for _, i, _ in items], np.int64)
-    packed = pack(tokens, np.array([f for _, _, f in items], np.int64), limits)
-    for n, pieces in enumerate(packed):
-        if n == len(packed) - 1 and sum(p[2] for p in pieces) < limits[0]:
+    for pieces in pack(tokens, np.array([f for _, _, f in items], np.int64), limits):
+        if sum(p[2] for p in pieces) < limits[0]:
             yield from _cut_to_powers(pieces)
         else:
             yield pieces
@@ -238,9 +237,10 @@ def pack_documents(
     unsigned 32-bit integers.
 
     Each task packs the documents that it reads, in rounds of bounded size, so
-    nothing is shuffled and a repeated task gives the same sequences. What is
-    left at the end of a round is cut into sequences whose lengths are powers
-    of two, which need no padding. NULL and empty texts are one ``end_id``;
+    nothing is shuffled and a repeated task gives the same sequences. A sequence
+    that closes short, at the end of a round or because it has no room for more
+    pieces or loss, is cut into sequences whose lengths are powers of two, which
+    need no padding. NULL and empty texts are one ``end_id``;
     repeated rows are packed as often as they occur.
     """
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)

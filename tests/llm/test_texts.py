@@ -54,6 +54,15 @@ def test_a_bad_host_loses_its_good_texts(spark):
     assert all(out[i] for i in range(400)) and not any(out[i] for i in range(400, 500)) and out[501]
 
 
+def test_chance_condemns_no_small_host(spark):
+    """Each invented text fails with the same chance, so no host is worse than another."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{i}" for i in range(40)), "x y"]
+    rows = [(i, f"h{i // 3}", texts[int(rng.random() < 0.3)]) for i in range(3000)]
+    out = hosts.judge_by_host(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert out.filter("kept = base_failed").count() == 0
+
+
 def test_exact_copies(spark, odd_docs):
     out = exact_copies.exact_copies(odd_docs).collect()
     assert len(out) == len(ODD)
@@ -126,6 +135,13 @@ def test_packing_places_every_token_once(spark, odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), content).count() == 0
 
 
+def test_short_texts_need_no_padding(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "repeat('word ', int(id % 7)) text")
+    out = packing.pack_documents(docs, packing.tokenizer_file(), max_segments=16).groupBy("sequence_id").agg({"length": "sum"})
+    lengths = [r[1] for r in out.collect()]
+    assert len(lengths) > 200 and all(n & (n - 1) == 0 for n in lengths)
+
+
 def test_word_ids_equal_those_of_the_tokenizer():
     encode, library = packing.WordEncoder(packing.tokenizer_file()), Tokenizer.from_str(packing.tokenizer_file())
     texts = ["", "It's fine, isn't it?!", "ΑΣ ας Élan e\u0301lan İstanbul", "a\u00a0b x\u0085y 12 ab3 _c_ <|> 漢字😀", "Word word. WORD... " + "ab" * 500]
