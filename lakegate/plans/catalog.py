@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.operators import access as A
 from lakegate.operators import catalog as C
 from lakegate.operators import mutations as M
+from lakegate.operators.access_counts import access_totals
 from lakegate.operators.audits import verify_bodies
 from lakegate.plans import inputs as I
 from lakegate.plans.access import decided, decisions
@@ -287,31 +288,9 @@ def verify_object_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identity_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every signed-in identity and action, the objects and bytes it may act on.
-
-    Shared grants give the same totals to everyone (a three-row table that is
-    broadcast); owner grants add each identity's own folders, aggregated per
-    owner and joined on the owner id. No identity x object pairs are formed.
-    """
-    from lakegate.operators.policy import ACTIONS
-
-    c = A.attach_policy(catalog(spark, tables_dir, "size"), I.policy(spark, tables_dir))
-    acts = c.select("*", F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("action"))
-    by_auth = F.coalesce(F.array_contains("_auth_actions", F.col("action")), F.lit(False))
-    by_owner = F.coalesce(F.col("_owner_scoped") & F.array_contains("_owner_actions", F.col("action")), F.lit(False))
-    shared = acts.filter(by_auth).groupBy("action").agg(F.count(F.lit(1)).alias("_gn"), F.sum("size").alias("_gb"))
-    own = acts.filter(~by_auth & by_owner).groupBy(F.col("owner_id").alias("identity_id"), "action").agg(
-        F.count(F.lit(1)).alias("_on"), F.sum("size").alias("_ob")
-    )
-    ids = A.signed_in_identities(I.identities(spark, tables_dir))
-    rows = ids.select("identity_id", F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("action"))
-    j = rows.join(F.broadcast(shared), "action", "left").join(own, ["identity_id", "action"], "left")
-    return j.select(
-        "identity_id",
-        "action",
-        (F.coalesce("_gn", F.lit(0)) + F.coalesce("_on", F.lit(0))).cast("bigint").alias("objects"),
-        (F.coalesce("_gb", F.lit(0)) + F.coalesce("_ob", F.lit(0))).cast("bigint").alias("bytes"),
-    )
+    """For every signed-in identity and action, the objects and bytes it may act on."""
+    objects = catalog(spark, tables_dir, "size").select("key", F.lit(1).alias("objects"), F.col("size").alias("bytes"))
+    return access_totals(objects, A.signed_in_identities(I.identities(spark, tables_dir)), I.policy(spark, tables_dir))
 
 
 def object_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
