@@ -16,11 +16,19 @@ from lakegate.sources.snapshots import load_snapshot, save_snapshot
 
 
 def _last_signins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """By day, the state that each identity's last sign-in event of that day leaves."""
-    days = signin_events(spark, tables_dir).groupBy(F.to_date("ts").alias("day"), "identity_id")
+    """By day, the state that the last sign-in event of that day leaves each known identity in."""
+    events = signin_events(spark, tables_dir).join(I.identities(spark, tables_dir), "identity_id", "left_semi")
+    days = events.groupBy(F.to_date("ts").alias("day"), "identity_id")
     return days.agg((F.max_by("event_type", F.struct("ts", "event_id")) == "sign_in").alias("signed_in"))
 
 
+def _updated(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Kept totals by top folder and sign-in states by identity, after one day's changes to both."""
+    both = state.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+    sums = [F.sum(c).alias(c) for c in ("objects", "bytes")]
+    return both.groupBy("key", "identity_id").agg(*sums, F.max_by("signed_in", "_new").alias("signed_in"))
+
+
 def keep_access_counts(
     spark: SparkSession, tables_dir: str, drop_rule_ids: tuple[int, ...] = (4,), rules: DataFrame | None = None, out: str | None = None
 ) -> DataFrame:
@@ -41,25 +49,21 @@ def keep_access_counts(
     stored = catalog(spark, tables_dir, "size")
     moves = decisions(spark, tables_dir, "ts", F.octet_length("content").alias("bytes"))
     moves = moves.filter(F.col("allowed") & F.col("action").isin("write", "delete")).select("request_id", "ts", "action", "key", "bytes").distinct()
-    changes = kept(K.folder_changes(stored, moves), "changes/objects")
-    signins = kept(_last_signins(spark, tables_dir), "changes/signins")
+    signins = _last_signins(spark, tables_dir)
+    changes = kept(K.folder_changes(stored, moves).unionByName(signins, allowMissingColumns=True), "changes")
     declared = I.table(spark, tables_dir, "access_rules")
     later = compile_policy(declared.filter(~F.col("rule_id").isin(*drop_rule_ids)) if rules is None else rules)
 
     known = I.identities(spark, tables_dir).select("identity_id", F.coalesce("authenticated", F.lit(False)).alias("signed_in"))
     totals = K.folder_totals(stored.select("key", F.lit(1).alias("objects"), F.col("size").alias("bytes")))
-    totals, states = kept(totals, "totals/start"), kept(known, "states/start")
+    state = kept(totals.unionByName(known, allowMissingColumns=True), "state/start")
     # One row per calendar day. A log without any still changes the rules.
-    days = sorted(r[0] for r in changes.select("day").union(signins.select("day")).distinct().collect()) or [None]
+    days = sorted(r[0] for r in changes.select("day").distinct().collect()) or [None]
     for n, day in enumerate(days):
-        added = changes.filter(F.col("day") == F.lit(day)).drop("day")
-        totals = totals.unionByName(added).groupBy("key").agg(F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes"))
-        totals = kept(totals, f"totals/day={day}")
-        came = signins.filter(F.col("day") == F.lit(day)).select("identity_id", F.col("signed_in").alias("_now"))
-        states = states.join(came, "identity_id", "left").select("identity_id", F.coalesce("_now", "signed_in").alias("signed_in"))
-        states = kept(states, f"states/day={day}")
+        state = kept(_updated(state, changes.filter(F.col("day") == F.lit(day)).drop("day")), f"state/day={day}")
         policy = later if n >= len(days) // 2 else I.policy(spark, tables_dir)
-        counts = kept(K.access_totals(totals, states.filter("signed_in"), policy), f"counts/day={day}")
+        signed_in = state.filter("identity_id IS NOT NULL AND signed_in")
+        counts = kept(K.access_totals(state.filter("key IS NOT NULL"), signed_in, policy), f"counts/day={day}")
 
     last = signins.groupBy("identity_id").agg(F.max_by("signed_in", "day").alias("_last"))
     signed_in = known.join(last, "identity_id", "left").filter(F.coalesce("_last", "signed_in"))
