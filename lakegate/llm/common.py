@@ -37,6 +37,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def fold_group(doc_id: str = "doc_id") -> Column:
     """crc32 of the id as text, modulo 4: group 2 is held out from training."""
     return F.crc32(F.col(doc_id).cast("string")) % 4

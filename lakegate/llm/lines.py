@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.llm.common import read_documents, written
+from lakegate.llm.common import read_documents, unused, written
 
 # In shorter lines one changed word changes what is said, so they go only if they repeat word for word.
 MIN_WORDS = 8
@@ -194,15 +194,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     Expects ``doc_id`` and ``text``; the other columns stay, and ``n_chars`` is
     set to the new length if there is one. Untouched documents stay as they are.
     """
-    lines = repeated_lines(docs, min_words=min_words).groupBy("doc_id").agg(F.collect_set("no").alias("_gone"))
+    gone, body = F.col(unused(docs, "_gone")), F.col(unused(docs, "_text"))
+    lines = repeated_lines(docs, min_words=min_words).groupBy("doc_id").agg(F.collect_set("no").alias(unused(docs, "_gone")))
     kept = docs.join(lines, "doc_id", "left")
-    rest = F.filter(F.split("text", "\n", -1), lambda line, no: ~F.array_contains("_gone", no.cast("int")))
-    # A set of line numbers may be long, so it is searched only where there is one.
-    kept = kept.withColumn("_text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-    kept = kept.filter("_gone IS NULL OR _text RLIKE '[^ \\\\t-\\\\r]'").withColumn("text", F.col("_text"))
+
+    def rest(found: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), gone)
+        return F.array_join(F.transform(numbers, lambda no: F.get(found, no)), "\n")
+
+    # The text is split once, as the only element of an array, and its lines are then taken by number.
+    left = F.transform(F.array(F.split("text", "\n", -1)), rest)[0]
+    kept = kept.withColumn(unused(docs, "_text"), F.when(gone.isNull(), F.col("text")).otherwise(left))
+    kept = kept.filter(gone.isNull() | body.rlike("[^ \\t-\\r]")).withColumn("text", body)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(length))
+        kept = kept.withColumn("n_chars", F.when(gone.isNull(), F.col("n_chars")).otherwise(length))
     return kept.select(*docs.columns)
 
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read_documents, written
+from lakegate.llm.common import read_documents, unused, written
 from lakegate.llm.components import connected
 
 BITS = 64
@@ -136,11 +136,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     each in its own group.
     """
     # The number tells repeated rows apart; writing it fixes it.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = unused(docs, "_row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = near_duplicates(rows.select(place.alias("place"), "text"), "place", shingle_words=shingle_words, max_bits=max_bits)
-    gone = groups.filter("doc_id <> component_id").select("doc_id._row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    gone = groups.filter("doc_id <> component_id").select(f"doc_id.{row}")
+    return rows.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

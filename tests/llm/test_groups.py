@@ -108,6 +108,13 @@ def test_short_lines_go_only_if_they_repeat_exactly(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "second\n", 3: "All rights waived.\n "}
 
 
+def test_columns_named_like_helpers_stay(spark):
+    many = "\n".join(["again"] * 40_000)
+    docs = spark.createDataFrame([(1, many, 5, "a", 7), (2, "other words", 6, "b", 8)], "doc_id long, text string, _gone int, _text string, _row int")
+    assert sorted(tuple(r) for r in lines.drop_repeated_lines(docs).collect()) == [(1, "again", 5, "a", 7), (2, "other words", 6, "b", 8)]
+    assert {r._row for r in simhash.keep_one_per_group(docs.filter("doc_id = 2")).collect()} == {8}
+
+
 def test_token_totals_follow_changes(spark, scratch):
     store = f"{scratch}/totals"
     token_totals.create(spark, store)
