@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -173,6 +174,26 @@ def test_pieces_equal_the_library_and_decode(spark, odd_docs):
         assert r.ids == sp.encode(texts[r.doc_id] or "") and r.text == (texts[r.doc_id] or "")
 
 
+def test_word_ids_travel_in_small_bundles():
+    """Every block gets the ids of its own words, in far fewer bytes than rows of words and ids take."""
+    names = [f"word{i:05}" for i in range(20_000)]
+    ids, blocks = [[i % 7, i % 30_000] for i in range(20_000)], [[b for b in range(4) if i % (b + 1) == 0] for i in range(20_000)]
+    coded = pa.record_batch([names, ids, blocks], pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "blocks": pa.list_(pa.int32())}))
+    sent = pa.Table.from_batches(pieces._code_bundles(coded.slice(at, 5_000) for at in range(0, 20_000, 5_000))).to_pylist()
+    assert [r["block"] for r in sent] == [0, 1, 2, 3]
+    for r in sent:
+        got = pieces._unpacked(r["body"]).to_pylist()
+        assert got == [{"word": w, "ids": i} for w, i, b in zip(names, ids, blocks) if r["block"] in b]
+        assert len(r["body"]) < 10 * len(got)
+
+
+def test_pieces_of_a_repartitioned_table(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('text ', id, ' of ', id % 7) AS text").repartition("doc_id")
+    table = pieces.piece_table(spark, pieces.piece_model())
+    out = pieces.decode_documents(pieces.encode_documents(docs, table), table).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(i, f"text {i} of {i % 7}") for i in range(3_000)]
+
+
 def _sentence(rng, syllables):
     return " ".join("".join(rng.choice(syllables, 3)) for _ in range(30))
 
