@@ -29,11 +29,12 @@ def access_totals(objects: DataFrame, signed_in: DataFrame, policy: DataFrame) -
     by_auth = F.coalesce(F.array_contains("_auth_actions", F.col("action")), F.lit(False))
     by_owner = F.coalesce(F.col("_owner_scoped") & F.array_contains("_owner_actions", F.col("action")), F.lit(False))
     shared = acts.filter(by_auth).groupBy("action").agg(F.sum("objects").alias("_gn"), F.sum("bytes").alias("_gb"))
-    own = acts.filter(~by_auth & by_owner).groupBy(F.col("owner_id").alias("identity_id"), "action").agg(
-        F.sum("objects").alias("_on"), F.sum("bytes").alias("_ob")
-    )
-    rows = signed_in.select("identity_id", actions)
-    j = rows.join(F.broadcast(shared), "action", "left").join(own, ["identity_id", "action"], "left")
+    sums = [F.sum(F.when(F.col("action") == a, F.col(c))).alias(f"_{c}_{a}") for a in ACTIONS for c in ("objects", "bytes")]
+    own = acts.filter(~by_auth & by_owner).groupBy(F.col("owner_id").alias("identity_id")).agg(*sums)
+    # One row per identity crosses the join; its actions are told apart after it.
+    by_action = [F.struct(F.lit(a).alias("action"), F.col(f"_objects_{a}").alias("_on"), F.col(f"_bytes_{a}").alias("_ob")) for a in ACTIONS]
+    rows = signed_in.select("identity_id").join(own, "identity_id", "left").select("identity_id", F.explode(F.array(*by_action)).alias("_own"))
+    j = rows.select("identity_id", "_own.*").join(F.broadcast(shared), "action", "left")
     return j.select(
         "identity_id",
         "action",

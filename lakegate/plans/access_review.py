@@ -43,14 +43,15 @@ def keep_access_counts(
     """
     out = out or fresh_path(spark, "access-counts")
 
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        return load_snapshot(spark, save_snapshot(df, f"{out}/{name}"), df.schema)
+    def kept(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        return load_snapshot(spark, save_snapshot(df, f"{out}/{name}", partition_by=list(partition_by)), df.schema)
 
     stored = catalog(spark, tables_dir, "size")
     moves = decisions(spark, tables_dir, "ts", F.octet_length("content").alias("bytes"))
     moves = moves.filter(F.col("allowed") & F.col("action").isin("write", "delete")).select("request_id", "ts", "action", "key", "bytes").distinct()
     signins = _last_signins(spark, tables_dir)
-    changes = kept(K.folder_changes(stored, moves).unionByName(signins, allowMissingColumns=True), "changes")
+    # Kept by day, so that each day reads its own changes only.
+    changes = kept(K.folder_changes(stored, moves).unionByName(signins, allowMissingColumns=True), "changes", "day")
     declared = I.table(spark, tables_dir, "access_rules")
     later = compile_policy(declared.filter(~F.col("rule_id").isin(*drop_rule_ids)) if rules is None else rules)
 

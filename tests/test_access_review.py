@@ -19,6 +19,8 @@ def test_last_counts_match_sql(spark, request, scratch, tables):
     assert a and same(a, b), diff(a, b)
     days = sorted(os.listdir(f"{scratch}/review/counts"))
     assert len(days) > 2
+    # Each day reads its own changes only.
+    assert set(days) == {f for f in os.listdir(f"{scratch}/review/changes") if f.startswith("day=")}
     first = spark.read.parquet(f"{scratch}/review/counts/{days[0]}")
     assert first.count() > 0 and not same(spark_rows(first, got.columns), a)
 
