@@ -174,6 +174,32 @@ def test_pieces_equal_the_library_and_decode(spark, odd_docs):
         assert r.ids == sp.encode(texts[r.doc_id] or "") and r.text == (texts[r.doc_id] or "")
 
 
+def test_words_of_every_length_keep_their_columns(spark):
+    """Words around the number of places that a long has bits for equal the library too."""
+    import sentencepiece
+
+    sp = sentencepiece.SentencePieceProcessor(model_file=pieces.piece_model())
+    texts = ["a", "the" * 20, "a" * 60, "the" * 20 + "n", "a" * 62, "ab" * 31, "é" * 61, "漢字😀" * 20 + "漢", "漢字😀" * 21, "x" * 300]
+    words = spark.createDataFrame([(" " + t, i) for i, t in enumerate(texts)], "word string, n int")
+    out = pieces.encode_words(words, pieces.piece_table(spark, pieces.piece_model())).collect()
+    assert {r.n: r.ids for r in out} == {i: sp.encode(t) for i, t in enumerate(texts)} and len(out) == len(texts)
+
+
+def test_encoded_words_are_not_shuffled(spark, scratch, monkeypatch):
+    """The only shuffles deal the words out; what they become stays in the task that made it."""
+    spark.range(1_000).selectExpr("concat(' w', id) AS word", "array(1, 2) AS blocks").write.parquet(f"{scratch}/words")
+    monkeypatch.setattr(pieces, "TASK_WORDS", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = pieces.encode_words(spark.read.parquet(f"{scratch}/words"), pieces.piece_table(spark, pieces.piece_model()))
+        plan = coded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_word_ids_travel_in_small_bundles():
     """Every block gets the ids of its own words, in far fewer bytes than rows of words and ids take."""
     names = [f"word{i:05}" for i in range(20_000)]
