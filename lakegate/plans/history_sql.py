@@ -27,7 +27,7 @@ held AS (
   SELECT key, size, valid_to, date_diff('microsecond', coalesce(valid_from, lo), coalesce(valid_to, hi)) / 3.6e9 AS hours
   FROM versions, period WHERE action = 'write' AND lo IS NOT NULL)
 SELECT z.zone, CASE WHEN z.owner_scoped THEN split_part(h.key, '/', 2) END AS owner_id,
-       round(sum(size * hours), 3) AS byte_hours, coalesce(sum(size) FILTER (WHERE valid_to IS NULL), 0) AS end_bytes
+       sum(size * hours) AS byte_hours, coalesce(sum(size) FILTER (WHERE valid_to IS NULL), 0) AS end_bytes
 FROM held h LEFT JOIN zones z
   ON starts_with(h.key, z.zone || '/')
  AND (NOT z.owner_scoped OR regexp_matches(substr(h.key, length(z.zone) + 2), '^[^/]+/'))

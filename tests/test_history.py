@@ -109,8 +109,6 @@ def test_job_matches_sql(spark, request, name, tables):
     tables_dir = request.getfixturevalue(tables)
     got = getattr(history, name, None) or getattr(erasure, name)
     got = got(spark, tables_dir)
-    if "byte_hours" in got.columns:
-        got = got.selectExpr("zone", "owner_id", "round(byte_hours, 3) byte_hours", "end_bytes")
     a, b = spark_rows(got, got.columns), rows(duck(tables_dir).sql(HISTORY[name]).df(), got.columns)
     assert same(a, b), diff(a, b)
 
